@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skyops.functions import hms, ordered_list, sorted_list
 from skyops.operators.positions import IN_FLIGHT, ON_GROUND, flight_positions, path_set
-from skyops.sources.snapshot import Snapshot, load_snapshot
+from skyops.sources.snapshot import Snapshot, load_snapshot, snapshot_job
 
 AIRPLANE_KEY = ["airlineID", "tail_num"]
 SUPPORT_KEY = ["support_airline", "support_tail"]
@@ -308,23 +308,15 @@ def person_roles(snap: Snapshot) -> DataFrame:
     )
 
 
-def _job(fn, tables):
-    def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-        return fn(load_snapshot(spark, sf_dir, tables))
-
-    run.__name__ = f"{fn.__name__}_job"
-    run.__doc__ = f"{fn.__name__} over the snapshot stored under ``sf_dir``."
-    return run
-
 
 _POS = ("flight", "route_path", "leg")
-flights_in_the_air_job = _job(flights_in_the_air, (*_POS, "airplane"))
-flights_on_the_ground_job = _job(flights_on_the_ground, (*_POS, "airplane"))
-people_in_the_air_job = _job(people_in_the_air, (*_POS, "airplane", "person", "pilot", "passenger"))
-people_on_the_ground_job = _job(people_on_the_ground, ("airport", "person", "pilot", "passenger"))
-route_summary_job = _job(route_summary, ("route_path", "leg", "flight"))
-alternative_airports_job = _job(alternative_airports, ("airport",))
-dispatch_queue_job = _job(dispatch_queue, _POS)
-crew_shortage_job = _job(crew_shortage, (*_POS, "airplane", "pilot"))
-location_registry_job = _job(location_registry, ("airport", "airplane", "person"))
-person_roles_job = _job(person_roles, ("person", "pilot", "passenger"))
+flights_in_the_air_job = snapshot_job(flights_in_the_air, (*_POS, "airplane"))
+flights_on_the_ground_job = snapshot_job(flights_on_the_ground, (*_POS, "airplane"))
+people_in_the_air_job = snapshot_job(people_in_the_air, (*_POS, "airplane", "person", "pilot", "passenger"))
+people_on_the_ground_job = snapshot_job(people_on_the_ground, ("airport", "person", "pilot", "passenger"))
+route_summary_job = snapshot_job(route_summary, ("route_path", "leg", "flight"))
+alternative_airports_job = snapshot_job(alternative_airports, ("airport",))
+dispatch_queue_job = snapshot_job(dispatch_queue, _POS)
+crew_shortage_job = snapshot_job(crew_shortage, (*_POS, "airplane", "pilot"))
+location_registry_job = snapshot_job(location_registry, ("airport", "airplane", "person"))
+person_roles_job = snapshot_job(person_roles, ("person", "pilot", "passenger"))

@@ -172,12 +172,19 @@ def save_snapshot(snapshot: Snapshot, path: str) -> DataFrame:
     entries = []
     for name, df in snapshot.items():
         location = f"{path}/{name}.parquet"
-        df.write.mode("errorifexists").parquet(location)
+        conform(df, name).write.mode("errorifexists").parquet(location)
         entries.append((name, location))
     manifest = _write_manifest(spark, path, entries)
     return manifest.select("table_name", F.col("rows").alias("rows_written"))
 
 
+def conform(df: DataFrame, name: str) -> DataFrame:
+    """Columns of a domain table in declared order and type."""
+    if name not in DOMAIN_SCHEMAS:
+        return df
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in DOMAIN_SCHEMAS[name].fields])
+
+
 def write_changes(snapshot: Snapshot, changed: Mapping[str, DataFrame], path: str) -> Snapshot:
     """Write only the changed tables to a new folder and a manifest for the whole snapshot.
 
@@ -189,7 +196,7 @@ def write_changes(snapshot: Snapshot, changed: Mapping[str, DataFrame], path: st
     for name in snapshot:
         source = None if name in changed else snapshot.location(name)
         if source is None:
-            df = changed.get(name, snapshot[name])
+            df = conform(changed.get(name, snapshot[name]), name)
             source = f"{path}/{name}.parquet"
             df.write.mode("errorifexists").parquet(source)
         entries.append((name, source))
@@ -198,3 +205,15 @@ def write_changes(snapshot: Snapshot, changed: Mapping[str, DataFrame], path: st
         locations[name] = source
     _write_manifest(spark, path, entries)
     return Snapshot(frames, locations)
+
+
+def snapshot_job(fn, tables: tuple[str, ...]):
+    """Wrap ``fn(snapshot)`` as a job of (spark, folder) that loads only ``tables``."""
+
+    def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+        return fn(load_snapshot(spark, sf_dir, tables))
+
+    run.__name__ = f"{fn.__name__}_job"
+    run.__qualname__ = run.__name__
+    run.__doc__ = f"{fn.__name__} over the snapshot stored under the given folder."
+    return run
