@@ -217,3 +217,15 @@ def snapshot_job(fn, tables: tuple[str, ...]):
     run.__qualname__ = run.__name__
     run.__doc__ = f"{fn.__name__} over the snapshot stored under the given folder."
     return run
+
+
+def load_snapshot_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the ten domain tables under ``sf_dir`` with their schemas; one row per table with its count."""
+    return table_counts(load_snapshot(spark, sf_dir))
+
+
+def save_snapshot_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the snapshot under ``sf_dir`` whole to a new folder; one row per table written."""
+    from skyops.session import fresh_path
+
+    return save_snapshot(load_snapshot(spark, sf_dir), fresh_path(spark, "save_snapshot"))
