@@ -1,0 +1,176 @@
+"""Composite jobs built from the operators: mixed batches, linked movements and the daily run."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from skyops.operators.changes import OPERATORS, apply_and_write
+from skyops.operators.changes.flights import flight_landing, flight_takeoff, passengers_board, passengers_disembark
+from skyops.operators.changes.requests import APPLIED, REJECTED, ChangeResult
+from skyops.operators.integrity import audit_constraints
+from skyops.operators.reports import (
+    alternative_airports,
+    flights_in_the_air,
+    flights_on_the_ground,
+    people_in_the_air,
+    people_on_the_ground,
+    route_summary,
+)
+from skyops.session import fresh_path, work_root
+from skyops.sources.capture import append_capture, capture_snapshot, validate_requests
+from skyops.sources.outputs import publish
+from skyops.sources.snapshot import Snapshot, load_snapshot, read_requests, save_snapshot, write_changes
+
+c = F.col
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` in the session's shared folder, cutting its lineage."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _advance(snap: Snapshot, tables: dict[str, DataFrame]) -> Snapshot:
+    return snap.replace(**{name: keep(df) for name, df in tables.items()})
+
+
+def request_outcomes_summary(snap: Snapshot, feed: DataFrame) -> DataFrame:
+    """op, status, requests: every op's requests judged against the same input tables."""
+    parts = [
+        op(snap, feed).outcomes.groupBy("status").agg(F.count(F.lit(1)).alias("requests"))
+        .select(F.lit(name).alias("op"), "status", "requests")
+        for name, op in OPERATORS.items()
+    ]
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def apply_change_batch(snap: Snapshot, feed: DataFrame) -> ChangeResult:
+    """Apply one batch of requests of all ops; one outcome per request and the changed tables.
+
+    Malformed deliveries are rejected with their shape problem. The ops then run in
+    the order of :data:`OPERATORS` (new places, fleet and people, network and
+    schedule, movements, removals), each judged against the tables left by the ops
+    before it, so a batch can add an airport and a leg to it. Changed tables are
+    checkpointed between ops, which keeps every plan short.
+    Outcomes: request_id, op, status, reason.
+    """
+    quarantine, clean = validate_requests(feed)
+    outcomes = [quarantine.select("request_id", "op", F.lit(REJECTED).alias("status"), c("problem").alias("reason"))]
+    clean = keep(clean)
+    current, changed = snap, {}
+    for name, op in OPERATORS.items():
+        result = op(current, clean)
+        outcomes.append(keep(result.outcomes.select("request_id", F.lit(name).alias("op"), "status", "reason")))
+        current = _advance(current, result.tables)
+        changed.update({t: current[t] for t in result.tables})
+    return ChangeResult(reduce(lambda a, b: a.unionByName(b), outcomes), changed)
+
+
+def board_and_takeoff(snap: Snapshot, feed: DataFrame) -> ChangeResult:
+    """For each takeoff request, board its flight first, then take off on the tables after boarding.
+
+    Boarding is judged exactly as a passengers_board request with the same request_id
+    and flightID. Outcomes: request_id, status and reason of the takeoff, people_moved
+    by the boarding (0 when it was rejected).
+    """
+    takeoffs = feed.filter(c("op") == "flight_takeoff")
+    boarding = passengers_board(snap, takeoffs.withColumn("op", F.lit("passengers_board")))
+    after = _advance(snap, boarding.tables)
+    takeoff = flight_takeoff(after, feed)
+    moved = boarding.outcomes.select("request_id", "people_moved")
+    out = takeoff.outcomes.join(moved, "request_id", "left").select(
+        "request_id", "status", "reason", F.coalesce("people_moved", F.lit(0)).cast("long").alias("people_moved"))
+    return ChangeResult(out, {**boarding.tables, **{k: v for k, v in takeoff.tables.items()}})
+
+
+def land_and_disembark(snap: Snapshot, feed: DataFrame) -> ChangeResult:
+    """Land each requested flight; where the landing applied, let off the people whose tickets end there.
+
+    Outcomes: request_id, status and reason of the landing, people_moved by the
+    disembarking (0 if none or if the landing was rejected).
+    """
+    landing = flight_landing(snap, feed)
+    after = _advance(snap, landing.tables)
+    landed = landing.outcomes.filter(c("status") == APPLIED).select("request_id")
+    follow_up = (
+        feed.filter(c("op") == "flight_landing").join(landed, "request_id", "left_semi")
+        .withColumn("op", F.lit("passengers_disembark"))
+    )
+    leaving = passengers_disembark(after, follow_up)
+    out = landing.outcomes.select("request_id", "status", "reason").join(
+        leaving.outcomes.select("request_id", "people_moved"), "request_id", "left").select(
+        "request_id", "status", "reason", F.coalesce("people_moved", F.lit(0)).cast("long").alias("people_moved"))
+    return ChangeResult(out, {**landing.tables, **leaving.tables})
+
+
+def _plan_job(fn, label):
+    def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+        snap = load_snapshot(spark, sf_dir)
+        return apply_and_write(spark, snap, fn(snap, read_requests(spark, sf_dir)), label)[1]
+
+    run.__name__ = f"{label}_job"
+    run.__qualname__ = run.__name__
+    run.__doc__ = f"{label} over the snapshot and feed under the given folder; writes a new snapshot."
+    return run
+
+
+apply_change_batch_job = _plan_job(apply_change_batch, "apply_change_batch")
+board_and_takeoff_job = _plan_job(board_and_takeoff, "board_and_takeoff")
+land_and_disembark_job = _plan_job(land_and_disembark, "land_and_disembark")
+
+
+def request_outcomes_summary_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per op and status, how many requests of the feed under ``sf_dir`` a batch would give it."""
+    return request_outcomes_summary(load_snapshot(spark, sf_dir), read_requests(spark, sf_dir))
+
+
+REPORTS = {
+    "flights_in_the_air": flights_in_the_air,
+    "flights_on_the_ground": flights_on_the_ground,
+    "people_in_the_air": people_in_the_air,
+    "people_on_the_ground": people_on_the_ground,
+    "route_summary": route_summary,
+    "alternative_airports": alternative_airports,
+}
+
+
+def daily_operations_run(spark: SparkSession, sf_dir: str, day: str | None = None, step: int = 0,
+                         out: str | None = None) -> DataFrame:
+    """The day's run: load, audit, apply the day's requests, publish reports, capture and save.
+
+    ``day`` (YYYY-MM-DD, UTC) selects requests made that day; None applies the whole
+    feed. Everything is written under ``out`` (a fresh folder by default): the audit,
+    the outcomes and changed tables, each report, the capture at ``step`` and the
+    saved snapshot. Returns stage, output, rows.
+    """
+    out = out or fresh_path(spark, "daily_operations_run")
+    snap = load_snapshot(spark, sf_dir)
+    feed = read_requests(spark, sf_dir)
+    if day is not None:
+        feed = feed.filter(F.to_date("requested_at") == F.lit(day).cast("date"))
+    written = [("audit", "audit_constraints", publish(audit_constraints(snap), "", f"{out}/audit"))]
+    batch = apply_change_batch(snap, feed)
+    outcomes = publish(batch.outcomes, "", f"{out}/outcomes")
+    written.append(("apply", "outcomes", outcomes))
+    new_snap = write_changes(snap, batch.tables, f"{out}/changes")
+    for name, report in REPORTS.items():
+        written.append(("report", name, publish(report(new_snap), "", f"{out}/reports/{name}")))
+    append_capture(capture_snapshot(new_snap, step), f"{out}/captures")
+    written.append(("capture", "captures", spark.read.parquet(f"{out}/captures")))
+    saved = save_snapshot(new_snap, f"{out}/snapshot")
+    parts = [
+        df.groupBy().agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(stage).alias("stage"), F.lit(name).alias("output"), "rows")
+        for stage, name, df in written
+    ]
+    parts.append(saved.select(F.lit("save").alias("stage"), c("table_name").alias("output"),
+                              c("rows_written").alias("rows")))
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def daily_operations_run_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The daily run over the snapshot and the whole feed under ``sf_dir``."""
+    return daily_operations_run(spark, sf_dir)
