@@ -1,0 +1,210 @@
+"""The request feed as a stream: hourly counts, per-flight status, durable ingestion and live apply.
+
+Every query reads the feed with its declared schema through Structured Streaming and
+keeps its progress and state in a checkpoint folder, so a stopped query resumes where
+it left off. Repeated deliveries are dropped by request_id with a watermark of two
+days on requested_at, the longest a delivery may be late, which bounds the state.
+
+Sinks that hold aggregates use ``foreachBatch`` in update mode: each micro-batch
+writes its updated rows into a folder named after the batch id, replacing that folder
+if a restart replays the batch, and readers keep the newest row per key. Aggregates in
+state are cumulative, so the newest row is the answer.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from skyops.session import fresh_path
+from skyops.sources.schemas import CHANGE_REQUESTS
+from skyops.sources.snapshot import load_snapshot, write_changes, MANIFEST
+
+c = F.col
+LATENESS = "2 days"
+
+
+def feed_source(folder: str) -> str:
+    """A stream source path naming the feed file ``change_requests.parquet`` in ``folder``.
+
+    A streaming file source reads folders or glob patterns; a one-character class
+    turns the file name into a pattern that matches only that file.
+    """
+    return f"{folder}/[c]hange_requests.parquet"
+
+
+def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The change-request feed under ``source`` (a folder of Parquet files or a glob) as a stream."""
+    reader = spark.readStream.schema(CHANGE_REQUESTS)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source)
+
+
+def distinct_requests(stream: DataFrame) -> DataFrame:
+    """Drop repeated deliveries; state for a request is kept until the watermark passes it."""
+    return stream.withWatermark("requested_at", LATENESS).dropDuplicates(["request_id", "requested_at"])
+
+
+def _upsert_sink(table: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+
+    return write
+
+
+def latest_rows(spark: SparkSession, table: str, keys: list[str], schema: str) -> DataFrame:
+    """The newest row per key of an upsert table written by :func:`_upsert_sink`."""
+    try:
+        log = spark.read.parquet(table)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    newest = Window.partitionBy(*keys).orderBy(c("batch_id").desc())
+    return log.withColumn("_n", F.row_number().over(newest)).filter(c("_n") == 1).drop("_n", "batch_id")
+
+
+def _run(writer, checkpoint: str, once: bool = True) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
+    if once:
+        writer = writer.trigger(availableNow=True)
+    query = writer.start()
+    if once:
+        query.awaitTermination()
+    return query
+
+
+def hourly_request_counts(stream: DataFrame) -> DataFrame:
+    """window_start, op, requests: distinct requests per hour they were made, per op."""
+    return (
+        distinct_requests(stream)
+        .groupBy(F.window("requested_at", "1 hour"), "op")
+        .agg(F.count(F.lit(1)).alias("requests"))
+        .select(c("window.start").alias("window_start"), "op", "requests")
+    )
+
+
+COUNTS_SCHEMA = "window_start timestamp, op string, requests bigint"
+
+
+def request_counts_by_hour(spark: SparkSession, source: str, table: str, checkpoint: str,
+                           once: bool = True) -> DataFrame:
+    """Maintain hourly request counts per op in ``table``; returns the current counts.
+
+    Hour windows stay open until the watermark passes them, so a delivery up to two
+    days late still counts in its own hour.
+    """
+    counts = hourly_request_counts(feed_stream(spark, source))
+    _run(counts.writeStream.outputMode("update").foreachBatch(_upsert_sink(table)), checkpoint, once)
+    return latest_rows(spark, table, ["window_start", "op"], COUNTS_SCHEMA)
+
+
+def request_counts_by_hour_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stream the whole feed under ``sf_dir`` into a new hourly count table and return it."""
+    root = fresh_path(spark, "request_counts_by_hour")
+    return request_counts_by_hour(spark, feed_source(sf_dir), f"{root}/table", f"{root}/checkpoint")
+
+
+STATUS_SCHEMA = "flightID string, last_op string, last_request_id bigint, last_requested_at timestamp, requests bigint"
+
+
+def flight_status_updates(stream: DataFrame) -> DataFrame:
+    """Per flight: its newest landing or takeoff request by (requested_at, request_id) and a count."""
+    moves = stream.filter(c("op").isin("flight_landing", "flight_takeoff") & c("args.flightID").isNotNull())
+    latest = F.max(F.struct("requested_at", "request_id", "op"))
+    return (
+        distinct_requests(moves)
+        .groupBy(c("args.flightID").alias("flightID"))
+        .agg(latest.alias("last"), F.count(F.lit(1)).alias("requests"))
+        .select("flightID", c("last.op").alias("last_op"), c("last.request_id").alias("last_request_id"),
+                c("last.requested_at").alias("last_requested_at"), "requests")
+    )
+
+
+def flight_status_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
+                         once: bool = True) -> DataFrame:
+    """Upsert each flight's newest landing or takeoff request into ``table``; returns the current state."""
+    updates = flight_status_updates(feed_stream(spark, source))
+    _run(updates.writeStream.outputMode("update").foreachBatch(_upsert_sink(table)), checkpoint, once)
+    return latest_rows(spark, table, ["flightID"], STATUS_SCHEMA)
+
+
+def flight_status_stream_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stream the whole feed under ``sf_dir`` into a new per-flight status table and return it."""
+    root = fresh_path(spark, "flight_status_stream")
+    return flight_status_stream(spark, feed_source(sf_dir), f"{root}/table", f"{root}/checkpoint")
+
+
+INGEST_COLUMNS = ["request_id", "op", "requested_at", "received_at", "submitted_by"]
+
+
+def request_feed_ingest(spark: SparkSession, source: str, table: str, checkpoint: str,
+                        once: bool = True) -> DataFrame:
+    """Append each request once to the durable ``table``; returns the table.
+
+    The Parquet file sink commits files with the checkpoint, so a restart neither
+    loses nor repeats rows; the de-duplication state lives in the checkpoint too.
+    """
+    rows = distinct_requests(feed_stream(spark, source)).select(*INGEST_COLUMNS)
+    _run(rows.writeStream.format("parquet").outputMode("append").option("path", table), checkpoint, once)
+    return spark.read.parquet(table).select(*INGEST_COLUMNS)
+
+
+def request_feed_ingest_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ingest the whole feed under ``sf_dir`` into a new request table and return it."""
+    root = fresh_path(spark, "request_feed_ingest")
+    return request_feed_ingest(spark, feed_source(sf_dir), f"{root}/table", f"{root}/checkpoint")
+
+
+def _latest_snapshot(spark: SparkSession, snapshots: str, initial: str) -> str:
+    """The newest complete snapshot folder under ``snapshots``, else ``initial``."""
+    try:
+        files = spark.read.parquet(f"{snapshots}/*/{MANIFEST}").select(c("_metadata.file_path").alias("p"))
+    except AnalysisException:
+        return initial
+    epoch = F.regexp_extract("p", r"/epoch=(\d+)/" + MANIFEST, 1).cast("long")
+    row = files.select(F.max(epoch).alias("e")).first()
+    return initial if row is None or row["e"] is None else f"{snapshots}/epoch={row['e']:012d}"
+
+
+def request_feed_apply_stream(spark: SparkSession, source: str, initial: str, root: str,
+                              once: bool = True) -> DataFrame:
+    """Apply the feed in micro-batches to a chain of snapshots under ``root``.
+
+    Micro-batch ``n`` applies its requests with
+    :func:`skyops.plans.apply_change_batch` to the newest complete snapshot and writes
+    ``root/snapshots/epoch=n`` (manifest last) and ``root/outcomes/epoch=n``. A batch
+    replayed after a restart finds its snapshot complete and is skipped, so each
+    request is applied once. Returns every outcome so far.
+    """
+    from skyops.plans import apply_change_batch
+
+    snapshots = f"{root}/snapshots"
+
+    def apply(batch: DataFrame, epoch: int) -> None:
+        target = f"{snapshots}/epoch={epoch:012d}"
+        try:
+            spark.read.parquet(f"{target}/{MANIFEST}").limit(1).collect()
+            return
+        except AnalysisException:
+            pass
+        base = _latest_snapshot(spark, snapshots, initial)
+        snap = load_snapshot(spark, base)
+        result = apply_change_batch(snap, batch)
+        result.outcomes.write.mode("overwrite").parquet(
+            f"{root}/outcomes/epoch={epoch:012d}")
+        write_changes(snap, result.tables, target)
+
+    requests = distinct_requests(feed_stream(spark, source))
+    _run(requests.writeStream.foreachBatch(apply), f"{root}/checkpoint", once)
+    try:
+        return spark.read.parquet(f"{root}/outcomes")
+    except AnalysisException:
+        return spark.createDataFrame([], "request_id bigint, op string, status string, reason string, epoch int")
+
+
+def request_feed_apply_stream_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the whole feed under ``sf_dir`` as a stream to its snapshot; returns the outcomes."""
+    root = fresh_path(spark, "request_feed_apply_stream")
+    return request_feed_apply_stream(spark, feed_source(sf_dir), sf_dir, root)
