@@ -54,14 +54,18 @@ def apply_change_batch(snap: Snapshot, feed: DataFrame) -> ChangeResult:
     the order of :data:`OPERATORS` (new places, fleet and people, network and
     schedule, movements, removals), each judged against the tables left by the ops
     before it, so a batch can add an airport and a leg to it. Changed tables are
-    checkpointed between ops, which keeps every plan short.
-    Outcomes: request_id, op, status, reason.
+    checkpointed between ops, which keeps every plan short; ops without requests in
+    the batch are skipped (the distinct op names are the only rows brought to the
+    driver). Outcomes: request_id, op, status, reason.
     """
     quarantine, clean = validate_requests(feed)
     outcomes = [quarantine.select("request_id", "op", F.lit(REJECTED).alias("status"), c("problem").alias("reason"))]
     clean = keep(clean)
+    present = {r["op"] for r in clean.select("op").distinct().collect()}
     current, changed = snap, {}
     for name, op in OPERATORS.items():
+        if name not in present:
+            continue
         result = op(current, clean)
         outcomes.append(keep(result.outcomes.select("request_id", F.lit(name).alias("op"), "status", "reason")))
         current = _advance(current, result.tables)
