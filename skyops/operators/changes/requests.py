@@ -1,7 +1,7 @@
 """Shared machinery of the bulk-change operators.
 
 A change operator takes a snapshot and the request feed and returns one outcome per
-request plus the tables it changed. Every request of a batch is judged against the
+request plus the tables it changed. Every request of a batch is decided against the
 same input tables:
 
 1. Repeated deliveries of a request_id are one request.
@@ -53,14 +53,14 @@ def first_failure(checks: list[tuple[str, Column]]) -> Column:
     return F.coalesce(*[F.when(~guard(cond), F.lit(reason)) for reason, cond in checks])
 
 
-def resolve_conflicts(judged: DataFrame, keys: dict[str, list[Column]]) -> DataFrame:
+def resolve_conflicts(decided: DataFrame, keys: dict[str, list[Column]]) -> DataFrame:
     """Reject requests that share a conflict key with a lower valid request_id.
 
-    ``judged`` carries request_id and ``reason`` (null when every guard passed).
+    ``decided`` carries request_id and ``reason`` (null when every guard passed).
     ``keys`` maps a key name to its columns; a key with a null part holds no conflict.
     """
-    valid = judged.filter(F.col("reason").isNull())
-    out = judged
+    valid = decided.filter(F.col("reason").isNull())
+    out = decided
     lost = []
     for i, (name, cols) in enumerate(keys.items()):
         complete = reduce(lambda a, b: a & b, [c.isNotNull() for c in cols])
@@ -80,13 +80,13 @@ def resolve_conflicts(judged: DataFrame, keys: dict[str, list[Column]]) -> DataF
     )
 
 
-def judge(requests: DataFrame, checks: list[tuple[str, Column]], keys: dict[str, list[Column]]) -> DataFrame:
+def decide(requests: DataFrame, checks: list[tuple[str, Column]], keys: dict[str, list[Column]]) -> DataFrame:
     """Guards then conflicts; adds ``reason`` (null for accepted requests)."""
     return resolve_conflicts(requests.withColumn("reason", first_failure(checks)), keys)
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Store a judged batch once so outcomes and table changes read the same rows.
+    """Store a decided batch once so outcomes and table changes read the same rows.
 
     Uses a reliable checkpoint in the session's shared folder, which also cuts the
     lineage of long chains of changes.
@@ -95,10 +95,10 @@ def stage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def outcomes(judged: DataFrame, *extra: Column, status: Column | None = None) -> DataFrame:
+def outcomes(decided: DataFrame, *extra: Column, status: Column | None = None) -> DataFrame:
     """request_id, status ('applied' or 'rejected' unless given), reason, then ``extra``."""
     default = F.when(F.col("reason").isNull(), F.lit(APPLIED)).otherwise(F.lit(REJECTED))
-    return judged.select(
+    return decided.select(
         "request_id",
         (status if status is not None else default).alias("status"),
         "reason",
@@ -106,8 +106,8 @@ def outcomes(judged: DataFrame, *extra: Column, status: Column | None = None) ->
     )
 
 
-def accepted(judged: DataFrame) -> DataFrame:
-    return judged.filter(F.col("reason").isNull())
+def accepted(decided: DataFrame) -> DataFrame:
+    return decided.filter(F.col("reason").isNull())
 
 
 def key_match(left: list[str], right: list[str]) -> list:

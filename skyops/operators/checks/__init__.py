@@ -142,6 +142,36 @@ def ticket_cost_quantiles(snap: Snapshot, accuracy: int = 10000) -> DataFrame:
     return q.select("routeID", "priced", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
+def overbooked_flights(snap: Snapshot) -> DataFrame:
+    """Flights that sold more seats than their airplane holds.
+
+    Seats sold are the distinct non-null seat labels on the flight's tickets; tickets
+    without a seat still count in ``tickets``. One row per flight with an existing
+    airplane whose seats sold exceed seat_capacity: flightID, support_airline,
+    support_tail, seat_capacity, tickets, seats_sold, excess = seats_sold - seat_capacity.
+    Seats are made distinct per (flight, seat), which spreads a flight selling a large
+    share of all tickets over many tasks, and counts are combined per flight before
+    any join.
+    """
+    tickets = snap["ticket"].groupBy(F.col("carrier").alias("flightID")).agg(F.count(F.lit(1)).alias("tickets"))
+    seats = (
+        snap["ticket"].select(F.col("carrier").alias("flightID"), F.explode("seats").alias("seat"))
+        .filter(F.col("seat").isNotNull())
+        .distinct()
+        .groupBy("flightID").agg(F.count(F.lit(1)).alias("seats_sold"))
+    )
+    per_flight = tickets.join(seats, "flightID", "inner")
+    planes = airplanes(snap["airplane"], "seat_capacity")
+    return (
+        snap["flight"].select("flightID", "support_airline", "support_tail")
+        .join(planes, ["support_airline", "support_tail"], "inner")
+        .join(per_flight, "flightID", "inner")
+        .filter(F.col("seats_sold") > F.col("seat_capacity"))
+        .select("flightID", "support_airline", "support_tail", "seat_capacity", "tickets", "seats_sold",
+                (F.col("seats_sold") - F.col("seat_capacity")).alias("excess"))
+    )
+
+
 def late_requests(requests: DataFrame, lag_seconds: int = 3600) -> DataFrame:
     """Requests received more than ``lag_seconds`` after they were made, each request once.
 
@@ -164,6 +194,7 @@ seat_conflicts_job = snapshot_job(seat_conflicts, ("ticket",))
 shared_airplanes_job = snapshot_job(shared_airplanes, ("flight",))
 asymmetric_legs_job = snapshot_job(asymmetric_legs, ("leg",))
 pilot_license_coverage_job = snapshot_job(pilot_license_coverage, ("pilot", "airplane"))
+overbooked_flights_job = snapshot_job(overbooked_flights, ("ticket", "flight", "airplane"))
 ticket_cost_quantiles_job = snapshot_job(ticket_cost_quantiles, ("ticket", "flight"))
 
 

@@ -278,7 +278,7 @@ def cascade_rekey(snap: Snapshot, mapping: DataFrame) -> tuple[dict[str, DataFra
     renamed = staged.filter("first_pass").select(F.col("old_value").alias("new_value"), F.lit(True).alias("moving"))
     taken = ids.select(F.col("old_value").alias("new_value"), F.lit(True).alias("taken"))
     shared = staged.filter("first_pass").groupBy("new_value").agg(F.count(F.lit(1)).alias("claims"))
-    judged = (
+    checked = (
         staged.join(taken, "new_value", "left").join(renamed, "new_value", "left").join(shared, "new_value", "left")
         .withColumn(
             "accepted",
@@ -287,7 +287,7 @@ def cascade_rekey(snap: Snapshot, mapping: DataFrame) -> tuple[dict[str, DataFra
             & (F.coalesce(F.col("claims"), F.lit(0)) == 1),
         )
     )
-    moves = judged.filter("accepted").select("old_value", "new_value")
+    moves = checked.filter("accepted").select("old_value", "new_value")
     flight_moves = moves.withColumnRenamed("old_value", "flightID")
     ticket_moves = moves.withColumnRenamed("old_value", "carrier")
     flight = snap["flight"].join(flight_moves, "flightID", "left")
@@ -308,7 +308,7 @@ def cascade_rekey(snap: Snapshot, mapping: DataFrame) -> tuple[dict[str, DataFra
         ticket.withColumn("old", F.col("carrier")).filter(changed).select(
             F.lit("ticket").alias("table_name"), F.col("ticketID").alias("row_key"),
             F.col("old").alias("old_value"), "new_value", F.lit("renamed").alias("action")),
-        judged.filter(~F.col("accepted")).select(
+        checked.filter(~F.col("accepted")).select(
             F.lit("mapping").alias("table_name"), F.col("old_value").alias("row_key"), "old_value",
             "new_value", F.lit("rejected").alias("action")),
     ])

@@ -191,6 +191,34 @@ def route_summary(snap: Snapshot) -> DataFrame:
     )
 
 
+def route_popularity(snap: Snapshot) -> DataFrame:
+    """Tickets, distinct customers and revenue per route over all its flights.
+
+    One row per routeID with at least one flight: flights, tickets (tickets whose
+    carrier is one of its flights), customers (distinct ticket holders), revenue (sum of
+    non-null costs, null when none). Tickets are summed per flight before they meet the
+    flight table, so a flight selling a large share of all tickets adds one row per
+    aggregate, not one per ticket.
+    """
+    flights = snap["flight"].select("flightID", "routeID")
+    sales = snap["ticket"].groupBy(F.col("carrier").alias("flightID")).agg(
+        F.count(F.lit(1)).alias("tickets"), F.sum(F.col("cost").cast("long")).alias("revenue"))
+    holders = (
+        snap["ticket"].select(F.col("carrier").alias("flightID"), "customer").distinct()
+        .join(flights, "flightID", "inner")
+        .select("routeID", "customer").distinct()
+        .groupBy("routeID").agg(F.count(F.lit(1)).alias("customers"))
+    )
+    per_route = (
+        flights.join(sales, "flightID", "left")
+        .groupBy("routeID")
+        .agg(F.count(F.lit(1)).alias("flights"), F.coalesce(F.sum("tickets"), F.lit(0)).alias("tickets"),
+             F.sum("revenue").alias("revenue"))
+    )
+    return per_route.join(holders, "routeID", "left").select(
+        "routeID", "flights", "tickets", F.coalesce("customers", F.lit(0)).alias("customers"), "revenue")
+
+
 def alternative_airports(snap: Snapshot) -> DataFrame:
     """Cities (compared exactly as stored) served by more than one airport."""
     return (
@@ -315,6 +343,7 @@ flights_on_the_ground_job = snapshot_job(flights_on_the_ground, (*_POS, "airplan
 people_in_the_air_job = snapshot_job(people_in_the_air, (*_POS, "airplane", "person", "pilot", "passenger"))
 people_on_the_ground_job = snapshot_job(people_on_the_ground, ("airport", "person", "pilot", "passenger"))
 route_summary_job = snapshot_job(route_summary, ("route_path", "leg", "flight"))
+route_popularity_job = snapshot_job(route_popularity, ("flight", "ticket"))
 alternative_airports_job = snapshot_job(alternative_airports, ("airport",))
 dispatch_queue_job = snapshot_job(dispatch_queue, _POS)
 crew_shortage_job = snapshot_job(crew_shortage, (*_POS, "airplane", "pilot"))

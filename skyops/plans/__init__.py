@@ -38,7 +38,7 @@ def _advance(snap: Snapshot, tables: dict[str, DataFrame]) -> Snapshot:
 
 
 def request_outcomes_summary(snap: Snapshot, feed: DataFrame) -> DataFrame:
-    """op, status, requests: every op's requests judged against the same input tables."""
+    """op, status, requests: every op's requests decided against the same input tables."""
     parts = [
         op(snap, feed).outcomes.groupBy("status").agg(F.count(F.lit(1)).alias("requests"))
         .select(F.lit(name).alias("op"), "status", "requests")
@@ -52,7 +52,7 @@ def apply_change_batch(snap: Snapshot, feed: DataFrame) -> ChangeResult:
 
     Malformed deliveries are rejected with their shape problem. The ops then run in
     the order of :data:`OPERATORS` (new places, fleet and people, network and
-    schedule, movements, removals), each judged against the tables left by the ops
+    schedule, movements, removals), each decided against the tables left by the ops
     before it, so a batch can add an airport and a leg to it. Changed tables are
     checkpointed between ops, which keeps every plan short; ops without requests in
     the batch are skipped (the distinct op names are the only rows brought to the
@@ -76,7 +76,7 @@ def apply_change_batch(snap: Snapshot, feed: DataFrame) -> ChangeResult:
 def board_and_takeoff(snap: Snapshot, feed: DataFrame) -> ChangeResult:
     """For each takeoff request, board its flight first, then take off on the tables after boarding.
 
-    Boarding is judged exactly as a passengers_board request with the same request_id
+    Boarding is decided exactly as a passengers_board request with the same request_id
     and flightID. Outcomes: request_id, status and reason of the takeoff, people_moved
     by the boarding (0 when it was rejected).
     """
