@@ -14,7 +14,7 @@ state are cumulative, so the newest row is the answer.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -56,13 +56,18 @@ def _upsert_sink(table: str):
 
 
 def latest_rows(spark: SparkSession, table: str, keys: list[str], schema: str) -> DataFrame:
-    """The newest row per key of an upsert table written by :func:`_upsert_sink`."""
+    """The newest row per key of an upsert table written by :func:`_upsert_sink`.
+
+    ``max_by`` over the batch id combines map-side, so a key updated by every batch
+    still costs one row per task before the shuffle.
+    """
     try:
         log = spark.read.parquet(table)
     except AnalysisException:
         return spark.createDataFrame([], schema)
-    newest = Window.partitionBy(*keys).orderBy(c("batch_id").desc())
-    return log.withColumn("_n", F.row_number().over(newest)).filter(c("_n") == 1).drop("_n", "batch_id")
+    values = [name for name in log.columns if name not in keys and name != "batch_id"]
+    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_row"))
+    return newest.select(*keys, *[c(f"_row.{name}").alias(name) for name in values])
 
 
 def _run(writer, checkpoint: str, once: bool = True) -> StreamingQuery:
