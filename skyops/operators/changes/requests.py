@@ -110,10 +110,6 @@ def accepted(decided: DataFrame) -> DataFrame:
     return decided.filter(F.col("reason").isNull())
 
 
-def key_match(left: list[str], right: list[str]) -> list:
-    return [F.col(a) == F.col(b) for a, b in zip(left, right)]
-
-
 def flag_join(df: DataFrame, lookup: DataFrame, on: list[str] | str, flag: str) -> DataFrame:
     """Left join a lookup of distinct keys, adding boolean ``flag`` (False when absent)."""
     cols = [on] if isinstance(on, str) else on

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyops.functions import sorted_list
 from skyops.operators.positions import path_set
 from skyops.operators.reports import airplanes
-from skyops.sources.snapshot import Snapshot, load_snapshot, snapshot_job, read_requests
+from skyops.sources.snapshot import Snapshot, read_requests, snapshot_job
 
 
 def broken_routes(snap: Snapshot) -> DataFrame:

@@ -9,11 +9,11 @@ recomputed from the last round rather than from the start.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyops.session import work_root
-from skyops.sources.snapshot import Snapshot, load_snapshot, snapshot_job
+from skyops.sources.snapshot import Snapshot, snapshot_job
 
 c = F.col
 

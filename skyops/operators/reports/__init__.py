@@ -7,12 +7,12 @@ text and comma-joined without spaces unless a report says otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyops.functions import hms, ordered_list, sorted_list
 from skyops.operators.positions import IN_FLIGHT, ON_GROUND, flight_positions, path_set
-from skyops.sources.snapshot import Snapshot, load_snapshot, snapshot_job
+from skyops.sources.snapshot import Snapshot, snapshot_job
 
 AIRPLANE_KEY = ["airlineID", "tail_num"]
 SUPPORT_KEY = ["support_airline", "support_tail"]
