@@ -9,7 +9,8 @@ without it is an incomplete snapshot and is never read as one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -40,14 +41,22 @@ class SchemaMismatch(ValueError):
 
 
 class Snapshot(Mapping[str, DataFrame]):
-    """An immutable mapping of table name to DataFrame, with the folder each table came from."""
+    """An immutable mapping of table name to DataFrame, with the folder each table came from.
 
-    def __init__(self, tables: Mapping[str, DataFrame], locations: Mapping[str, str] | None = None):
+    A table may be given as a function that reads it; it is read on first use, so a job
+    that touches two tables of a stored snapshot checks and plans only those two.
+    """
+
+    def __init__(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]],
+                 locations: Mapping[str, str] | None = None):
         self._tables = dict(tables)
         self._locations = {k: v for k, v in (locations or {}).items() if k in self._tables}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._tables[name]
+        table = self._tables[name]
+        if not isinstance(table, DataFrame):
+            table = self._tables[name] = table()
+        return table
 
     def __iter__(self) -> Iterator[str]:
         return iter(self._tables)
@@ -67,8 +76,8 @@ class Snapshot(Mapping[str, DataFrame]):
 
     def register(self, prefix: str = "") -> None:
         """Expose every table as a temporary view, for SQL users."""
-        for name, df in self._tables.items():
-            df.createOrReplaceTempView(prefix + name)
+        for name in self._tables:
+            self[name].createOrReplaceTempView(prefix + name)
 
 
 def _file_schema(spark: SparkSession, location: str) -> T.StructType:
@@ -113,18 +122,29 @@ def _manifest_locations(spark: SparkSession, path: str) -> dict[str, str]:
 
 
 def load_snapshot(spark: SparkSession, path: str, tables: tuple[str, ...] = DOMAIN_TABLES) -> Snapshot:
-    """Read the domain tables under ``path`` with their declared schemas."""
+    """The domain tables under ``path``, each read with its declared schema on first use.
+
+    A table whose stored columns or types differ from its schema raises
+    :class:`SchemaMismatch` when it is first used.
+    """
     listed = _manifest_locations(spark, path)
     frames, locations = {}, {}
     for name in tables:
         location = listed.get(name, f"{path}/{name}.parquet")
-        frames[name] = read_declared(
-            spark, location, DOMAIN_SCHEMAS[name], DEFAULTED_COLUMNS.get(name), name
-        )
+        frames[name] = partial(read_declared, spark, location, DOMAIN_SCHEMAS[name],
+                               DEFAULTED_COLUMNS.get(name), name)
         locations[name] = location
     return Snapshot(frames, locations)
 
 
+def load_snapshot_checked(spark: SparkSession, path: str, tables: tuple[str, ...] = DOMAIN_TABLES) -> Snapshot:
+    """Like :func:`load_snapshot`, but every table is read and checked now."""
+    snap = load_snapshot(spark, path, tables)
+    for name in snap:
+        snap[name]
+    return snap
+
+
 def table_counts(snapshot: Snapshot) -> DataFrame:
     """One row per table: table_name, rows. One Spark job over all tables."""
     parts = [
@@ -168,7 +188,7 @@ def save_snapshot(snapshot: Snapshot, path: str) -> DataFrame:
     """
     if not snapshot:
         raise ValueError("empty snapshot")
-    spark = next(iter(snapshot.values())).sparkSession
+    spark = snapshot[next(iter(snapshot))].sparkSession
     entries = []
     for name, df in snapshot.items():
         location = f"{path}/{name}.parquet"
@@ -189,21 +209,25 @@ def write_changes(snapshot: Snapshot, changed: Mapping[str, DataFrame], path: st
     """Write only the changed tables to a new folder and a manifest for the whole snapshot.
 
     Unchanged tables that were read from storage are referenced in place; any other
-    unchanged table is written too. The input folders are never written to.
+    unchanged table is written too. The input folders are never written to. Tables
+    written here are conformed to their declared schema, and unchanged stored tables
+    were checked when loaded, so the returned snapshot needs no schema reads.
     """
-    spark = next(iter(snapshot.values())).sparkSession
     entries, frames, locations = [], {}, {}
+    spark = None
     for name in snapshot:
         source = None if name in changed else snapshot.location(name)
         if source is None:
             df = conform(changed.get(name, snapshot[name]), name)
+            spark = df.sparkSession
             source = f"{path}/{name}.parquet"
             df.write.mode("errorifexists").parquet(source)
+            frames[name] = spark.read.schema(df.schema).parquet(source)
+        else:
+            frames[name] = snapshot._tables[name]
         entries.append((name, source))
-        frames[name] = read_declared(spark, source, DOMAIN_SCHEMAS[name], name=name) if name in DOMAIN_SCHEMAS \
-            else spark.read.parquet(source)
         locations[name] = source
-    _write_manifest(spark, path, entries)
+    _write_manifest(spark or SparkSession.getActiveSession(), path, entries)
     return Snapshot(frames, locations)
 
 
@@ -221,7 +245,7 @@ def snapshot_job(fn, tables: tuple[str, ...]):
 
 def load_snapshot_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the ten domain tables under ``sf_dir`` with their schemas; one row per table with its count."""
-    return table_counts(load_snapshot(spark, sf_dir))
+    return table_counts(load_snapshot_checked(spark, sf_dir))
 
 
 def save_snapshot_job(spark: SparkSession, sf_dir: str) -> DataFrame:

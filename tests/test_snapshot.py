@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyops.sources import SchemaMismatch, load_snapshot, save_snapshot, table_counts, write_changes
+from skyops.sources.snapshot import load_snapshot_checked
 from skyops.sources.capture import capture_snapshot, fingerprint, validate_requests
 from world import feed, rows, world
 
@@ -38,7 +39,11 @@ def test_load_fails_on_a_type_mismatch_and_fills_missing_counters(spark):
     spark.read.parquet(f"{folder}/passenger.parquet").withColumn("miles", F.col("miles").cast("string")) \
         .write.parquet(f"{bad}/passenger.parquet")
     with pytest.raises(SchemaMismatch):
-        load_snapshot(spark, bad)
+        load_snapshot_checked(spark, bad)
+    lazy = load_snapshot(spark, bad)
+    assert lazy["airline"].count() == 2
+    with pytest.raises(SchemaMismatch):
+        lazy["passenger"]
     pilots = load_snapshot(spark, bad, ("pilot",))["pilot"]
     assert {r["experience"] for r in pilots.collect()} == {0}
 
