@@ -34,7 +34,10 @@ def keep(df: DataFrame) -> DataFrame:
 
 
 def _advance(snap: Snapshot, tables: dict[str, DataFrame]) -> Snapshot:
-    return snap.replace(**{name: keep(df) for name, df in tables.items()})
+    """The snapshot after a change. Changed tables stay lazy: each is its input joined
+    with the change's small checkpointed frames, so it is scanned when read and written
+    once at the end, never rewritten after every operator."""
+    return snap.replace(**tables)
 
 
 def request_outcomes_summary(snap: Snapshot, feed: DataFrame) -> DataFrame:
@@ -53,10 +56,11 @@ def apply_change_batch(snap: Snapshot, feed: DataFrame) -> ChangeResult:
     Malformed deliveries are rejected with their shape problem. The ops then run in
     the order of :data:`OPERATORS` (new places, fleet and people, network and
     schedule, movements, removals), each decided against the tables left by the ops
-    before it, so a batch can add an airport and a leg to it. Changed tables are
-    checkpointed between ops, which keeps every plan short; ops without requests in
-    the batch are skipped (the distinct op names are the only rows brought to the
-    driver). Outcomes: request_id, op, status, reason.
+    before it, so a batch can add an airport and a leg to it. Each op checkpoints its
+    decided requests and the small frames it changes tables with; the tables
+    themselves are not rewritten between ops. Ops without requests in the batch are
+    skipped (the distinct op names are the only rows brought to the driver).
+    Outcomes: request_id, op, status, reason.
     """
     quarantine, clean = validate_requests(feed)
     outcomes = [quarantine.select("request_id", "op", F.lit(REJECTED).alias("status"), c("problem").alias("reason"))]
