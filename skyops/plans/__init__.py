@@ -166,7 +166,7 @@ def daily_operations_run(spark: SparkSession, sf_dir: str, day: str | None = Non
     new_snap = write_changes(snap, batch.tables, f"{out}/changes")
     for name, report in REPORTS.items():
         written.append(("report", name, publish(report(new_snap), "", f"{out}/reports/{name}")))
-    append_capture(capture_snapshot(new_snap, step), f"{out}/captures")
+    append_capture(capture_snapshot(new_snap, step), f"{out}/captures", step)
     written.append(("capture", "captures", spark.read.parquet(f"{out}/captures")))
     saved = save_snapshot(new_snap, f"{out}/snapshot")
     parts = [

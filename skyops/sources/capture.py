@@ -66,21 +66,20 @@ def capture_snapshot(snap: Snapshot, step: int = 0) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def append_capture(capture: DataFrame, table_path: str) -> None:
-    """Add a capture to a result table partitioned by step_id.
+def append_capture(capture: DataFrame, table_path: str, step: int) -> None:
+    """Add the capture of one step to a result table partitioned by step_id.
 
-    Only the captured steps' partitions are replaced, so re-running a step after a
-    failure leaves exactly one copy of it.
+    Each step is written once into its own partition folder; writing a step that is
+    already there fails instead of replacing or doubling it.
     """
-    (capture.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("step_id").parquet(table_path))
+    capture.drop("step_id").write.mode("errorifexists").parquet(f"{table_path}/step_id={step}")
 
 
 def capture_snapshot_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Capture every table under ``sf_dir`` at step 0 into a new result table and return it."""
     path = fresh_path(spark, "capture_snapshot")
     capture = capture_snapshot(load_snapshot(spark, sf_dir), 0)
-    append_capture(capture, path)
+    append_capture(capture, path, 0)
     return spark.read.parquet(path).select(F.col("step_id").cast("int"), "query_id", "row_hash")
 
 

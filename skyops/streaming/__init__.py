@@ -6,13 +6,16 @@ it left off. Repeated deliveries are dropped by request_id with a watermark of t
 days on requested_at, the longest a delivery may be late, which bounds the state.
 
 Sinks that hold aggregates use ``foreachBatch`` in update mode: each micro-batch
-writes its updated rows into a folder named after the batch id, replacing that folder
-if a restart replays the batch, and readers keep the newest row per key. Aggregates in
-state are cumulative, so the newest row is the answer.
+appends its updated rows to a folder named after the batch id, and readers keep the
+newest row per key. Aggregates in state are cumulative, so the newest row is the
+answer; a batch replayed after a restart appends the same rows again, which changes
+nothing, and no earlier output is ever deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +53,7 @@ def distinct_requests(stream: DataFrame) -> DataFrame:
 
 def _upsert_sink(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{table}/batch_id={batch_id}")
 
     return write
 
@@ -162,15 +165,31 @@ def request_feed_ingest_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return request_feed_ingest(spark, feed_source(sf_dir), f"{root}/table", f"{root}/checkpoint")
 
 
+def _completed(spark: SparkSession, snapshots: str) -> DataFrame:
+    """epoch, folder of every complete snapshot attempt under ``snapshots``."""
+    files = spark.read.parquet(f"{snapshots}/*/{MANIFEST}").select(c("_metadata.file_path").alias("p"))
+    folder = F.regexp_extract("p", r"^(.*)/" + MANIFEST + "/", 1)
+    epoch = F.regexp_extract("p", r"/epoch=(\d+)-[^/]*/" + MANIFEST + "/", 1).cast("long")
+    return files.select(epoch.alias("epoch"), folder.alias("folder")).distinct()
+
+
 def _latest_snapshot(spark: SparkSession, snapshots: str, initial: str) -> str:
     """The newest complete snapshot folder under ``snapshots``, else ``initial``."""
     try:
-        files = spark.read.parquet(f"{snapshots}/*/{MANIFEST}").select(c("_metadata.file_path").alias("p"))
+        row = _completed(spark, snapshots).orderBy(c("epoch").desc(), "folder").first()
     except AnalysisException:
         return initial
-    epoch = F.regexp_extract("p", r"/epoch=(\d+)/" + MANIFEST, 1).cast("long")
-    row = files.select(F.max(epoch).alias("e")).first()
-    return initial if row is None or row["e"] is None else f"{snapshots}/epoch={row['e']:012d}"
+    return initial if row is None else row["folder"]
+
+
+def _is_complete(spark: SparkSession, snapshots: str, epoch: int) -> bool:
+    try:
+        return not _completed(spark, snapshots).filter(c("epoch") == epoch).isEmpty()
+    except AnalysisException:
+        return False
+
+
+OUTCOMES_SCHEMA = "request_id bigint, op string, status string, reason string"
 
 
 def request_feed_apply_stream(spark: SparkSession, source: str, initial: str, root: str,
@@ -179,34 +198,35 @@ def request_feed_apply_stream(spark: SparkSession, source: str, initial: str, ro
 
     Micro-batch ``n`` applies its requests with
     :func:`skyops.plans.apply_change_batch` to the newest complete snapshot and writes
-    ``root/snapshots/epoch=n`` (manifest last) and ``root/outcomes/epoch=n``. A batch
-    replayed after a restart finds its snapshot complete and is skipped, so each
-    request is applied once. Returns every outcome so far.
+    a new attempt folder ``root/snapshots/epoch=n-<id>`` holding its outcomes, the
+    changed tables and, last, the manifest that marks it complete. A batch replayed
+    after a restart finds a complete attempt for its epoch and is skipped; an attempt
+    cut short is never read. So each request is applied once and nothing is deleted.
+    Returns the outcomes of every complete batch so far.
     """
     from skyops.plans import apply_change_batch
 
     snapshots = f"{root}/snapshots"
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        target = f"{snapshots}/epoch={epoch:012d}"
-        try:
-            spark.read.parquet(f"{target}/{MANIFEST}").limit(1).collect()
+        if _is_complete(spark, snapshots, epoch):
             return
-        except AnalysisException:
-            pass
         base = _latest_snapshot(spark, snapshots, initial)
+        target = f"{snapshots}/epoch={epoch:012d}-{uuid.uuid4().hex[:12]}"
         snap = load_snapshot(spark, base)
         result = apply_change_batch(snap, batch)
-        result.outcomes.write.mode("overwrite").parquet(
-            f"{root}/outcomes/epoch={epoch:012d}")
+        result.outcomes.write.mode("errorifexists").parquet(f"{target}/_outcomes")
         write_changes(snap, result.tables, target)
 
     requests = distinct_requests(feed_stream(spark, source))
     _run(requests.writeStream.foreachBatch(apply), f"{root}/checkpoint", once)
     try:
-        return spark.read.parquet(f"{root}/outcomes")
+        done = _completed(spark, snapshots)
+        stored = spark.read.schema(OUTCOMES_SCHEMA).parquet(f"{snapshots}/*/_outcomes").withColumn(
+            "folder", F.regexp_extract(c("_metadata.file_path"), r"^(.*)/_outcomes/", 1))
     except AnalysisException:
-        return spark.createDataFrame([], "request_id bigint, op string, status string, reason string, epoch int")
+        return spark.createDataFrame([], OUTCOMES_SCHEMA + ", epoch bigint")
+    return stored.join(done, "folder", "inner").select("request_id", "op", "status", "reason", "epoch")
 
 
 def request_feed_apply_stream_job(spark: SparkSession, sf_dir: str) -> DataFrame:
