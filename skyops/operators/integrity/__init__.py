@@ -91,10 +91,13 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def key_violations(snap: Snapshot) -> DataFrame:
-    """Key values held by more than one row, and primary-key rows with a null part."""
+def key_violations(snap: Snapshot, rules=KEY_RULES) -> DataFrame:
+    """Key values held by more than one row, and primary-key rows with a null part.
+
+    ``rules`` lists (table, key columns, primary?); a unique (non-primary) key ignores nulls.
+    """
     out = []
-    for table, cols, primary in KEY_RULES:
+    for table, cols, primary in rules:
         df = snap[table].select(*cols)
         complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
         named = [F.lit(table).alias("table_name"), F.lit(",".join(cols)).alias("key_columns")]
@@ -137,10 +140,13 @@ def missing_references(child: DataFrame, fk: tuple[str, ...], parent_keys: DataF
     return child.join(missing, list(fk), "left_semi")
 
 
-def foreign_key_violations(snap: Snapshot) -> DataFrame:
-    """One row per row and reference whose target does not exist; references with a null part pass."""
+def foreign_key_violations(snap: Snapshot, rules=REFERENCE_RULES) -> DataFrame:
+    """One row per row and reference whose target does not exist; references with a null part pass.
+
+    ``rules`` lists (child table, child columns, parent table, parent columns).
+    """
     out = []
-    for table, fk, parent, parent_cols in REFERENCE_RULES:
+    for table, fk, parent, parent_cols in rules:
         bad = missing_references(snap[table], fk, _parent_keys(snap, parent, parent_cols), parent_cols)
         out.append(
             bad.select(
@@ -153,10 +159,6 @@ def foreign_key_violations(snap: Snapshot) -> DataFrame:
     return _union(out)
 
 
-def _limit(table: str, column: str) -> int:
-    return LENGTHS.get((table, column), DEFAULT_LENGTH)
-
-
 def _long_elements(column: str, limit: int) -> Column:
     """Length violations of the elements of a string-list column, as violation structs."""
     long_ones = F.filter(column, lambda x: F.length(x) > F.lit(limit))
@@ -164,7 +166,8 @@ def _long_elements(column: str, limit: int) -> Column:
         F.lit(column).alias("column_name"), F.lit("length").alias("kind"), x.alias("value")))
 
 
-def value_violations(snap: Snapshot) -> DataFrame:
+def value_violations(snap: Snapshot, not_null=NOT_NULL, checks=CHECKS, lengths=LENGTHS,
+                     default_length: int = DEFAULT_LENGTH) -> DataFrame:
     """Not-null, check and length violations, one row per offending value.
 
     Each table is scanned once: every rule becomes an optional struct in one array,
@@ -175,18 +178,18 @@ def value_violations(snap: Snapshot) -> DataFrame:
         if table not in snap:
             continue
         found = []
-        for column in NOT_NULL.get(table, ()):
+        for column in not_null.get(table, ()):
             found.append(F.when(F.col(column).isNull(), F.struct(
                 F.lit(column).alias("column_name"), F.lit("not_null").alias("kind"),
                 F.lit(None).cast("string").alias("value"))))
-        for t, column, predicate in CHECKS:
+        for t, column, predicate in checks:
             if t == table:
                 found.append(F.when(~F.coalesce(F.expr(predicate), F.lit(True)), F.struct(
                     F.lit(column).alias("column_name"), F.lit("check").alias("kind"),
                     F.col(column).cast("string").alias("value"))))
         listed = []
         for field in schema.fields:
-            limit = _limit(table, field.name)
+            limit = lengths.get((table, field.name), default_length)
             if field.dataType.simpleString() == "string":
                 found.append(F.when(F.length(field.name) > limit, F.struct(
                     F.lit(field.name).alias("column_name"), F.lit("length").alias("kind"),

@@ -219,6 +219,28 @@ def route_popularity(snap: Snapshot) -> DataFrame:
         "routeID", "flights", "tickets", F.coalesce("customers", F.lit(0)).alias("customers"), "revenue")
 
 
+def passenger_itineraries(snap: Snapshot) -> DataFrame:
+    """Each passenger's tickets in flight order.
+
+    One row per personID of passenger holding at least one ticket: tickets, total_cost
+    (sum of non-null costs, null when none) and itinerary = 'flightID>deplane_at' per
+    ticket, ordered by the flight's next_time (unknown last), then flightID, then
+    ticketID, comma-joined. Tickets of unknown flights sort last.
+    """
+    order = F.struct(
+        F.col("next_time").isNull().alias("no_time"), F.col("next_time"), F.col("carrier"), F.col("ticketID"))
+    tickets = (
+        snap["ticket"].select("ticketID", "cost", "carrier", F.col("customer").alias("personID"), "deplane_at")
+        .join(snap["passenger"].select("personID"), "personID", "left_semi")
+        .join(snap["flight"].select(F.col("flightID").alias("carrier"), "next_time"), "carrier", "left")
+    )
+    return tickets.groupBy("personID").agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.sum(F.col("cost").cast("long")).alias("total_cost"),
+        ordered_list(order, F.concat_ws(">", "carrier", "deplane_at")).alias("itinerary"),
+    )
+
+
 def alternative_airports(snap: Snapshot) -> DataFrame:
     """Cities (compared exactly as stored) served by more than one airport."""
     return (
@@ -343,6 +365,7 @@ flights_on_the_ground_job = snapshot_job(flights_on_the_ground, (*_POS, "airplan
 people_in_the_air_job = snapshot_job(people_in_the_air, (*_POS, "airplane", "person", "pilot", "passenger"))
 people_on_the_ground_job = snapshot_job(people_on_the_ground, ("airport", "person", "pilot", "passenger"))
 route_summary_job = snapshot_job(route_summary, ("route_path", "leg", "flight"))
+passenger_itineraries_job = snapshot_job(passenger_itineraries, ("ticket", "passenger", "flight"))
 route_popularity_job = snapshot_job(route_popularity, ("flight", "ticket"))
 alternative_airports_job = snapshot_job(alternative_airports, ("airport",))
 dispatch_queue_job = snapshot_job(dispatch_queue, _POS)

@@ -116,3 +116,23 @@ def test_ticket_cost_quantiles_are_within_rank_tolerance(spark):
         for q, col in ((0.5, "p50"), (0.9, "p90")):
             ranks = [k + 1 for k, v in enumerate(values) if v == out[route][col]]
             assert any(abs(rank - q * n) <= 0.01 * n + 1 for rank in ranks)
+
+
+def test_passenger_itineraries_order_tickets_by_flight_time(spark):
+    got = {r["personID"]: (r["tickets"], r["total_cost"], r["itinerary"])
+           for r in reports.passenger_itineraries(world(spark)).collect()}
+    assert got["p4"] == (2, 320, "f2>CCC,fx>AAA")
+    assert got["p9"] == (1, None, "f2>BBB")
+    assert got["p2"] == (1, 90, "f1>DDD")
+    assert "p5" not in got
+
+
+def test_route_popularity_and_overbooking(spark):
+    snap = world(spark)
+    got = {r["routeID"]: tuple(r)[1:] for r in reports.route_popularity(snap).collect()}
+    assert got["r1"] == (3, 4, 4, 440)
+    assert got["r9"] == (1, 0, 0, None)
+    assert rows(checks.overbooked_flights(snap)) == []
+    tiny = [(a[0], a[1], 1, *a[3:]) if a[1] == "t2" else a for a in world(spark)["airplane"].collect()]
+    assert rows(checks.overbooked_flights(world(spark, airplane=[tuple(a) for a in tiny]))) == [
+        ("f2", "AL", "t2", 1, 2, 2, 1)]
