@@ -66,7 +66,7 @@ def apply_and_write(spark: SparkSession, snap: Snapshot, result: ChangeResult, l
     """Write outcomes, then the changed tables as a new snapshot; the input is never written."""
     out = fresh_path(spark, label)
     stored = publish(result.outcomes, label, f"{out}/outcomes")
-    new_snap = write_changes(snap, result.tables, f"{out}/snapshot")
+    new_snap = write_changes(snap, result.tables, f"{out}/snapshot", result.appended)
     return new_snap, stored
 
 

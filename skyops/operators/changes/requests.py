@@ -30,10 +30,15 @@ APPLIED, REJECTED, DELAYED = "applied", "rejected", "delayed"
 
 @dataclass
 class ChangeResult:
-    """Outcome per request and the changed tables (name -> full new table)."""
+    """Outcome per request and the changed tables (name -> full new table).
+
+    ``appended`` holds, for tables that only gained rows, just the added rows, so a
+    writer can store them as a new part instead of rewriting the table.
+    """
 
     outcomes: DataFrame
     tables: dict[str, DataFrame] = field(default_factory=dict)
+    appended: dict[str, DataFrame] = field(default_factory=dict)
 
 
 def op_requests(feed: DataFrame, op: str, fields: list[str]) -> DataFrame:

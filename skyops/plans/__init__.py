@@ -35,8 +35,7 @@ def keep(df: DataFrame) -> DataFrame:
 
 def _advance(snap: Snapshot, tables: dict[str, DataFrame]) -> Snapshot:
     """The snapshot after a change. Changed tables stay lazy: each is its input joined
-    with the change's small checkpointed frames, so it is scanned when read and written
-    once at the end, never rewritten after every operator."""
+    with the change's small checkpointed frames."""
     return snap.replace(**tables)
 
 
@@ -50,31 +49,46 @@ def request_outcomes_summary(snap: Snapshot, feed: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def apply_change_batch(snap: Snapshot, feed: DataFrame) -> ChangeResult:
+def apply_change_batch(snap: Snapshot, feed: DataFrame, max_lazy_changes: int = 3) -> ChangeResult:
     """Apply one batch of requests of all ops; one outcome per request and the changed tables.
 
     Malformed deliveries are rejected with their shape problem. The ops then run in
     the order of :data:`OPERATORS` (new places, fleet and people, network and
     schedule, movements, removals), each decided against the tables left by the ops
     before it, so a batch can add an airport and a leg to it. Each op checkpoints its
-    decided requests and the small frames it changes tables with; the tables
-    themselves are not rewritten between ops. Ops without requests in the batch are
-    skipped (the distinct op names are the only rows brought to the driver).
+    decided requests and the small frames it changes tables with; a changed table
+    stays a lazy join of its input with those frames and is checkpointed only after
+    ``max_lazy_changes`` such changes, which bounds both the rewrites of large tables and
+    the chains later ops re-read. Ops without requests in the batch are skipped (the
+    distinct op names are the only rows brought to the driver).
     Outcomes: request_id, op, status, reason.
     """
     quarantine, clean = validate_requests(feed)
     outcomes = [quarantine.select("request_id", "op", F.lit(REJECTED).alias("status"), c("problem").alias("reason"))]
     clean = keep(clean)
     present = {r["op"] for r in clean.select("op").distinct().collect()}
-    current, changed = snap, {}
+    current, changed, appended, rewritten, depth = snap, {}, {}, set(), {}
     for name, op in OPERATORS.items():
         if name not in present:
             continue
         result = op(current, clean)
         outcomes.append(keep(result.outcomes.select("request_id", F.lit(name).alias("op"), "status", "reason")))
-        current = _advance(current, result.tables)
-        changed.update({t: current[t] for t in result.tables})
-    return ChangeResult(reduce(lambda a, b: a.unionByName(b), outcomes), changed)
+        tables = {}
+        for table, df in result.tables.items():
+            depth[table] = depth.get(table, 0) + 1
+            if depth[table] >= max_lazy_changes:
+                df, depth[table] = keep(df), 0
+            tables[table] = df
+        current = _advance(current, tables)
+        changed.update(tables)
+        for table in result.tables:
+            if table in result.appended and table not in rewritten:
+                appended[table] = appended[table].unionByName(result.appended[table]) if table in appended \
+                    else result.appended[table]
+            else:
+                rewritten.add(table)
+                appended.pop(table, None)
+    return ChangeResult(reduce(lambda a, b: a.unionByName(b), outcomes), changed, appended)
 
 
 def board_and_takeoff(snap: Snapshot, feed: DataFrame) -> ChangeResult:
@@ -91,7 +105,7 @@ def board_and_takeoff(snap: Snapshot, feed: DataFrame) -> ChangeResult:
     moved = boarding.outcomes.select("request_id", "people_moved")
     out = takeoff.outcomes.join(moved, "request_id", "left").select(
         "request_id", "status", "reason", F.coalesce("people_moved", F.lit(0)).cast("long").alias("people_moved"))
-    return ChangeResult(out, {**boarding.tables, **{k: v for k, v in takeoff.tables.items()}})
+    return ChangeResult(out, {**boarding.tables, **takeoff.tables})
 
 
 def land_and_disembark(snap: Snapshot, feed: DataFrame) -> ChangeResult:
@@ -163,7 +177,7 @@ def daily_operations_run(spark: SparkSession, sf_dir: str, day: str | None = Non
     batch = apply_change_batch(snap, feed)
     outcomes = publish(batch.outcomes, "", f"{out}/outcomes")
     written.append(("apply", "outcomes", outcomes))
-    new_snap = write_changes(snap, batch.tables, f"{out}/changes")
+    new_snap = write_changes(snap, batch.tables, f"{out}/changes", batch.appended)
     for name, report in REPORTS.items():
         written.append(("report", name, publish(report(new_snap), "", f"{out}/reports/{name}")))
     append_capture(capture_snapshot(new_snap, step), f"{out}/captures", step)

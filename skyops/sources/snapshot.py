@@ -1,10 +1,12 @@
 """Loading and saving snapshots: the ten domain tables as one consistent set of DataFrames.
 
 A snapshot folder holds one Parquet folder per table, ``<name>.parquet``. A snapshot
-written by a change job also holds ``_manifest``: one row per table with the folder it
-lives in and its row count. Unchanged tables point back at their input folder, so a
-change to one table never copies the others. The manifest is written last, so a folder
-without it is an incomplete snapshot and is never read as one.
+written by a change job also holds ``_manifest``: one row per table part with the folder
+it lives in and its row count. A table is the union of its parts. Unchanged tables point
+back at their input parts, and a table that only gained rows keeps its old parts and
+adds one part with the new rows, so a change never copies what it did not change. The
+manifest is written last, so a folder without it is an incomplete snapshot and is never
+read as one.
 """
 
 from __future__ import annotations
@@ -48,9 +50,9 @@ class Snapshot(Mapping[str, DataFrame]):
     """
 
     def __init__(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]],
-                 locations: Mapping[str, str] | None = None):
+                 locations: Mapping[str, tuple[str, ...]] | None = None):
         self._tables = dict(tables)
-        self._locations = {k: v for k, v in (locations or {}).items() if k in self._tables}
+        self._locations = {k: tuple(v) for k, v in (locations or {}).items() if k in self._tables and v}
 
     def __getitem__(self, name: str) -> DataFrame:
         table = self._tables[name]
@@ -64,9 +66,9 @@ class Snapshot(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._tables)
 
-    def location(self, name: str) -> str | None:
-        """Folder the table was read from, or None when it was changed or built in memory."""
-        return self._locations.get(name)
+    def locations(self, name: str) -> tuple[str, ...]:
+        """Folders the table was read from (its parts); empty when changed or built in memory."""
+        return self._locations.get(name, ())
 
     def replace(self, **changed: DataFrame) -> "Snapshot":
         """A new snapshot with some tables swapped; the swapped ones lose their stored location."""
@@ -111,14 +113,27 @@ def read_declared(spark: SparkSession, location: str, declared: T.StructType,
     return df
 
 
-def _manifest_locations(spark: SparkSession, path: str) -> dict[str, str]:
+def _manifest_locations(spark: SparkSession, path: str) -> dict[str, tuple[str, ...]]:
     try:
         rows = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{path}/{MANIFEST}").select(
             "table_name", "location"
         ).collect()
     except AnalysisException:
         return {}
-    return {r["table_name"]: r["location"] for r in rows}
+    parts: dict[str, list[str]] = {}
+    for r in rows:
+        parts.setdefault(r["table_name"], []).append(r["location"])
+    return {name: tuple(sorted(found)) for name, found in parts.items()}
+
+
+def read_parts(spark: SparkSession, parts: tuple[str, ...], name: str) -> DataFrame:
+    """A domain table stored in one or more parts, each checked against the declared schema."""
+    frames = [read_declared(spark, part, DOMAIN_SCHEMAS[name], DEFAULTED_COLUMNS.get(name), name)
+              for part in parts]
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
 
 
 def load_snapshot(spark: SparkSession, path: str, tables: tuple[str, ...] = DOMAIN_TABLES) -> Snapshot:
@@ -130,10 +145,9 @@ def load_snapshot(spark: SparkSession, path: str, tables: tuple[str, ...] = DOMA
     listed = _manifest_locations(spark, path)
     frames, locations = {}, {}
     for name in tables:
-        location = listed.get(name, f"{path}/{name}.parquet")
-        frames[name] = partial(read_declared, spark, location, DOMAIN_SCHEMAS[name],
-                               DEFAULTED_COLUMNS.get(name), name)
-        locations[name] = location
+        parts = listed.get(name, (f"{path}/{name}.parquet",))
+        frames[name] = partial(read_parts, spark, parts, name)
+        locations[name] = parts
     return Snapshot(frames, locations)
 
 
@@ -205,28 +219,41 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in DOMAIN_SCHEMAS[name].fields])
 
 
-def write_changes(snapshot: Snapshot, changed: Mapping[str, DataFrame], path: str) -> Snapshot:
-    """Write only the changed tables to a new folder and a manifest for the whole snapshot.
+def write_changes(snapshot: Snapshot, changed: Mapping[str, DataFrame], path: str,
+                  appended: Mapping[str, DataFrame] | None = None) -> Snapshot:
+    """Write only what changed to a new folder, and a manifest for the whole snapshot.
 
-    Unchanged tables that were read from storage are referenced in place; any other
-    unchanged table is written too. The input folders are never written to. Tables
-    written here are conformed to their declared schema, and unchanged stored tables
-    were checked when loaded, so the returned snapshot needs no schema reads.
+    ``changed`` holds full new tables. ``appended`` may hold, for some of them, just the
+    rows added to the stored table; those are written as one more part next to the
+    table's existing parts instead of rewriting it. Unchanged stored tables are
+    referenced in place. The input folders are never written to. Tables written here
+    are conformed to their declared schema, and unchanged stored tables were checked
+    when loaded, so the returned snapshot needs no schema reads.
     """
+    appended = dict(appended or {})
     entries, frames, locations = [], {}, {}
     spark = None
     for name in snapshot:
-        source = None if name in changed else snapshot.location(name)
-        if source is None:
+        stored = snapshot.locations(name)
+        if name in changed and name in appended and stored:
+            df = conform(appended[name], name)
+            spark = df.sparkSession
+            part = f"{path}/{name}.parquet"
+            df.write.mode("errorifexists").parquet(part)
+            parts = (*stored, part)
+            frames[name] = partial(read_parts, spark, parts, name)
+        elif name in changed or not stored:
             df = conform(changed.get(name, snapshot[name]), name)
             spark = df.sparkSession
-            source = f"{path}/{name}.parquet"
-            df.write.mode("errorifexists").parquet(source)
-            frames[name] = spark.read.schema(df.schema).parquet(source)
+            part = f"{path}/{name}.parquet"
+            df.write.mode("errorifexists").parquet(part)
+            parts = (part,)
+            frames[name] = spark.read.schema(df.schema).parquet(part)
         else:
+            parts = stored
             frames[name] = snapshot._tables[name]
-        entries.append((name, source))
-        locations[name] = source
+        entries.extend((name, part) for part in parts)
+        locations[name] = parts
     _write_manifest(spark or SparkSession.getActiveSession(), path, entries)
     return Snapshot(frames, locations)
 

@@ -216,7 +216,7 @@ def request_feed_apply_stream(spark: SparkSession, source: str, initial: str, ro
         snap = load_snapshot(spark, base)
         result = apply_change_batch(snap, batch)
         result.outcomes.write.mode("errorifexists").parquet(f"{target}/_outcomes")
-        write_changes(snap, result.tables, target)
+        write_changes(snap, result.tables, target, result.appended)
 
     requests = distinct_requests(feed_stream(spark, source))
     _run(requests.writeStream.foreachBatch(apply), f"{root}/checkpoint", once)

@@ -54,8 +54,8 @@ def test_write_changes_references_unchanged_tables(spark):
     snap = load_snapshot(spark, folder)
     out = os.path.join(_scratch(), "next")
     new = write_changes(snap, {"airline": snap["airline"].filter(F.col("airlineID") == "AL")}, out)
-    assert new.location("person") == snap.location("person")
-    assert new.location("airline").startswith(out)
+    assert new.locations("person") == snap.locations("person")
+    assert new.locations("airline")[0].startswith(out)
     again = load_snapshot(spark, out)
     assert rows(again["airline"]) == [("AL", 10)]
     assert again["person"].count() == snap["person"].count()
@@ -80,3 +80,21 @@ def test_validate_requests_quarantines_malformed_deliveries(spark):
                                 (2, "fly_away", "unknown op"), (3, "assign_pilot", "missing personID"),
                                 (4, "add_airplane", "missing tail_num")]
     assert clean.count() == 0
+
+
+def test_appended_rows_become_a_new_part(spark):
+    folder = os.path.join(_scratch(), "snap")
+    save_snapshot(world(spark), folder)
+    snap = load_snapshot(spark, folder)
+    extra = spark.createDataFrame([("ZL", 5)], "airlineID string, revenue int")
+    out = os.path.join(_scratch(), "next")
+    new = write_changes(snap, {"airline": snap["airline"].unionByName(extra)}, out, {"airline": extra})
+    assert len(new.locations("airline")) == 2
+    assert new.locations("airline")[0] == snap.locations("airline")[0]
+    again = load_snapshot(spark, out)
+    assert rows(again["airline"]) == [("AL", 10), ("BL", None), ("ZL", 5)]
+    third = os.path.join(_scratch(), "third")
+    write_changes(again, {"airline": again["airline"]}, third)
+    assert rows(load_snapshot(spark, third)["airline"]) == rows(again["airline"])
+    counts = {r["table_name"]: r["rows"] for r in table_counts(load_snapshot(spark, out)).collect()}
+    assert counts["airline"] == 3
