@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyops.functions import hms, ordered_list, sorted_list
-from skyops.operators.positions import IN_FLIGHT, ON_GROUND, flight_positions, path_set
+from skyops.operators.positions import IN_FLIGHT, ON_GROUND, flight_positions, path_set, path_slots
 from skyops.sources.snapshot import Snapshot, snapshot_job
 
 AIRPLANE_KEY = ["airlineID", "tail_num"]
@@ -241,6 +241,51 @@ def passenger_itineraries(snap: Snapshot) -> DataFrame:
     )
 
 
+def airport_departures(snap: Snapshot, k: int = 5, salts: int = 16) -> DataFrame:
+    """The next ``k`` departures from every airport, in time order.
+
+    Departures are grounded flights of flight_positions that have not ended and have a
+    next_time. One row per kept departure: airport, position (1..k by next_time, then
+    flightID), flightID, next_time as HH:MM:SS, destination = arrival of the next leg
+    (null when that path position is missing or ambiguous), airplane = its locationID,
+    crew_ready = whether the assigned pilots meet the type's need (false without an
+    airplane).
+
+    Top-k in two phases: each airport's departures are first cut to k within
+    ``salts`` hash buckets of flightID, then the at most k x ``salts`` survivors are
+    ranked per airport, so a hub holding a large share of all departures is never
+    sorted whole in one task.
+    """
+    pos = flight_positions(
+        snap["flight"], snap["route_path"], snap["leg"], carry=("routeID", "next_time", *SUPPORT_KEY)
+    ).filter((F.col("airplane_status") == ON_GROUND) & ~F.col("ended") & F.col("next_time").isNotNull())
+    nxt = path_slots(path_set(snap["route_path"]), snap["leg"]).select(
+        "routeID", F.col("sequence").alias("next_sequence"), F.col("arrival").alias("destination"))
+    planes = airplanes(snap["airplane"], "locationID", "plane_type").withColumn("plane_known", F.lit(True))
+    departures = (
+        pos.withColumn("next_sequence", F.col("progress") + 1)
+        .join(nxt, ["routeID", "next_sequence"], "left")
+        .join(planes, SUPPORT_KEY, "left")
+        .join(crew_counts(snap["pilot"]), SUPPORT_KEY, "left")
+        .select(
+            "airport", "flightID", "next_time", "destination", F.col("locationID").alias("airplane"),
+            F.coalesce("plane_known", F.lit(False)).alias("has_plane"),
+            (F.coalesce("crew", F.lit(0)) >= crew_needed(F.col("plane_type"))).alias("crew_ok"),
+            F.pmod(F.xxhash64("flightID"), F.lit(salts)).alias("salt"),
+        )
+    )
+    order = [F.col("next_time").asc(), F.col("flightID").asc()]
+    firsts = departures.withColumn(
+        "r", F.row_number().over(Window.partitionBy("airport", "salt").orderBy(*order))).filter(F.col("r") <= k)
+    ranked = firsts.withColumn(
+        "position", F.row_number().over(Window.partitionBy("airport").orderBy(*order))).filter(F.col("position") <= k)
+    return ranked.select(
+        "airport", F.col("position").cast("int").alias("position"), "flightID",
+        hms("next_time").alias("next_time"), "destination", "airplane",
+        (F.col("has_plane") & F.col("crew_ok")).alias("crew_ready"),
+    )
+
+
 def alternative_airports(snap: Snapshot) -> DataFrame:
     """Cities (compared exactly as stored) served by more than one airport."""
     return (
@@ -365,6 +410,7 @@ flights_on_the_ground_job = snapshot_job(flights_on_the_ground, (*_POS, "airplan
 people_in_the_air_job = snapshot_job(people_in_the_air, (*_POS, "airplane", "person", "pilot", "passenger"))
 people_on_the_ground_job = snapshot_job(people_on_the_ground, ("airport", "person", "pilot", "passenger"))
 route_summary_job = snapshot_job(route_summary, ("route_path", "leg", "flight"))
+airport_departures_job = snapshot_job(airport_departures, (*_POS, "airplane", "pilot"))
 passenger_itineraries_job = snapshot_job(passenger_itineraries, ("ticket", "passenger", "flight"))
 route_popularity_job = snapshot_job(route_popularity, ("flight", "ticket"))
 alternative_airports_job = snapshot_job(alternative_airports, ("airport",))

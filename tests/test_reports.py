@@ -136,3 +136,13 @@ def test_route_popularity_and_overbooking(spark):
     tiny = [(a[0], a[1], 1, *a[3:]) if a[1] == "t2" else a for a in world(spark)["airplane"].collect()]
     assert rows(checks.overbooked_flights(world(spark, airplane=[tuple(a) for a in tiny]))) == [
         ("f2", "AL", "t2", 1, 2, 2, 1)]
+
+
+def test_airport_departures_keep_the_next_k_per_airport(spark):
+    snap = world(spark)
+    assert rows(reports.airport_departures(snap, k=3, salts=4)) == [
+        ("AAA", 1, "f2", "08:00:00", "BBB", "plane_2", False)]
+    many = [(f"g{i}", "r1", "AL", "t1", 0, "on_ground", 1000 * (i % 7) + i) for i in range(40)]
+    got = rows(reports.airport_departures(world(spark, flight=many), k=4, salts=5), "position", "flightID")
+    expected = sorted(((1000 * (i % 7) + i, f"g{i}") for i in range(40)))[:4]
+    assert got == [(n + 1, fid) for n, (_, fid) in enumerate(expected)]
