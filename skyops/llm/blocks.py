@@ -15,7 +15,8 @@ setting should follow the size of the data, as for any shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import json
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ def parallelism(spark: SparkSession) -> int:
 def squeeze(*arrays: np.ndarray) -> bytes:
     """Arrays as one compressed message; ``expand`` gives them back."""
     parts = [np.ascontiguousarray(a) for a in arrays]
-    head = repr([(p.dtype.str, p.size) for p in parts]).encode()
+    head = json.dumps([(p.dtype.str, p.size) for p in parts]).encode()
     return zstandard.ZstdCompressor(1).compress(
         b"".join([len(head).to_bytes(4, "little"), head, *(p.tobytes() for p in parts)]))
 
@@ -47,18 +48,12 @@ def expand(message: bytes) -> list[np.ndarray]:
     raw = zstandard.ZstdDecompressor().decompress(message)
     at = 4 + int.from_bytes(raw[:4], "little")
     out = []
-    for kind, size in _read_head(raw[4:at]):
+    for kind, size in json.loads(raw[4:at]):
         out.append(np.frombuffer(raw, kind, size, at))
         at += size * np.dtype(kind).itemsize
     return out
 
 
-def _read_head(head: bytes) -> list[tuple[str, int]]:
-    import ast
-
-    return ast.literal_eval(head.decode())
-
-
 class Block:
     """Some documents: ``ids`` and their UTF-8 bytes, text i at ``starts[i]:ends[i]`` of ``data``."""
 
@@ -70,6 +65,16 @@ class Block:
     def bytes(self) -> np.ndarray:
         return np.frombuffer(self.data, np.uint8)
 
+    def parts(self, size: int = 1 << 18) -> Iterator[Block]:
+        """The same documents in smaller blocks, whose working arrays stay small."""
+        first = 0
+        while first < self.ids.size:
+            base = int(self.starts[first])
+            last = max(first + 1, int(np.searchsorted(self.ends, base + size, "right")))
+            yield Block(self.block, self.ids[first:last], self.ends[first:last] - base,
+                        self.data[base:int(self.ends[last - 1])])
+            first = last
+
 
 def unpack(row: dict) -> Block:
     return Block(row["block"], np.frombuffer(row["ids"], np.int64), np.frombuffer(row["ends"], np.int64),
@@ -117,23 +122,23 @@ def ask(blocks: DataFrame, question: Callable[[Block], Iterator[tuple[int, bytes
         for batch in batches:
             for i in range(batch.num_rows):
                 block = unpack(batch.slice(i, 1).to_pylist()[0])
-                yield _asks(block.block, question(block))
+                yield asks_of(block.block, question(block))
 
     return blocks.mapInArrow(run, ASK_SCHEMA)
 
 
-def _asks(block: int, messages) -> pa.RecordBatch:
+def asks_of(block: int, messages) -> pa.RecordBatch:
     messages = list(messages)
     return pa.RecordBatch.from_arrays(
         [pa.array([b for b, _ in messages], pa.int32()), pa.array([block] * len(messages), pa.int64()),
          pa.array([m for _, m in messages], pa.binary())], ["bucket", "block", "ask"])
 
 
-def answer(asks: DataFrame, buckets: int, reply: Callable[[list[bytes]], list[bytes]]) -> DataFrame:
+def answer(asks: DataFrame, buckets: int, reply: Callable[[list[bytes]], Iterable[bytes]]) -> DataFrame:
     """Answer all messages of a bucket at once: ``reply`` gives one answer to each, in order."""
 
     def run(table: pa.Table) -> pa.Table:
-        answers = reply(table.column("ask").to_pylist())
+        answers = list(reply(table.column("ask").to_pylist()))
         return pa.table([table.column("block"), table.column("bucket"), pa.array(answers, pa.binary())],
                         names=["block", "bucket", "answer"])
 
@@ -156,16 +161,14 @@ def id_array(ids: np.ndarray) -> pa.Array:
     return pa.array(ids, pa.int64(), mask=ids == NO_ID)
 
 
-def split_by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Order that sorts distinct hashed keys by (bucket, key), and where each bucket starts in it.
-
-    A key's bucket is its position in the key space, so sorted keys are already in bucket order.
-    """
-    order = np.argsort(keys)
-    return order, np.searchsorted(bucket_of(keys[order], buckets), np.arange(buckets + 1))
+def binaries(data: bytes, upto: np.ndarray) -> pa.Array:
+    """Binary values, the i-th from upto[i] to upto[i + 1] of ``data``."""
+    return pa.Array.from_buffers(pa.large_binary(), upto.size - 1, [
+        None, pa.py_buffer(upto.astype(np.int64).tobytes()), pa.py_buffer(data)]).cast(pa.binary())
 
 
 def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """The part of the key space that hashed keys lie in; sorted keys are in order of their buckets."""
     return ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
 
 
@@ -181,10 +184,10 @@ _powers: dict[str, np.ndarray] = {}
 def _power(name: str, base: np.uint64, size: int) -> np.ndarray:
     have = _powers.get(name)
     if have is None or have.size < size:
-        have = np.full(max(size, BLOCK_BYTES + 1), base, np.uint64)
+        have = np.full(1 << max(18, size.bit_length()), base, np.uint64)
         have[0] = 1
         np.cumprod(have, out=have)
-        if size <= 8 * BLOCK_BYTES:
+        if size <= 2 * BLOCK_BYTES:
             _powers[name] = have
     return have[:size]
 

@@ -31,19 +31,57 @@ def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str
 
     ``ranks`` is the content of a .tiktoken file: a base64 token and its rank on each line.
     """
+    return _encode(docs, ranks, id_col, text_col, lambda table, _: table, ENCODED_SCHEMA)
+
+
+def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
+    """Add the column ``decoded``, the bytes that each row's ``ids`` stand for."""
+    content = encoded.sparkSession.sparkContext.broadcast(ranks)
+
+    def run(batches):
+        for batch in batches:
+            yield from with_decoded(pa.Table.from_batches([batch]), content.value).to_batches()
+
+    return encoded.mapInArrow(run, StructType([*encoded.schema.fields, StructField("decoded", BinaryType())]))
+
+
+def encode_and_decode(docs: DataFrame, ranks: bytes) -> DataFrame:
+    """Every text's token count, and the SHA-256 of its ids and of the bytes decoded from them.
+
+    Decodes where the ids are put together, which saves a Python process for each task.
+    """
+    both = _encode(docs, ranks, "doc_id", "text", with_decoded, ENCODED_SCHEMA + ", decoded binary")
+    return both.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                       F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def with_decoded(table: pa.Table, ranks: bytes) -> pa.Table:
+    """Join the ids of each row with the table of token bytes."""
+    tokens, stops = _token_bytes(ranks)
+    ids = table.column("ids")
+    sizes = pa.compute.fill_null(pa.compute.binary_length(ids), 0).to_numpy() // 4
+    flat = np.frombuffer(b"".join(x or b"" for x in ids.to_pylist()), "<u4")
+    data = B.slices(tokens, stops[flat], stops[flat + 1])
+    lengths = np.concatenate([[0], np.cumsum(stops[flat + 1] - stops[flat])])
+    upto = lengths[np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)]
+    return table.append_column("decoded", B.binaries(data.tobytes(), upto))
+
+
+def _encode(docs, ranks, id_col, text_col, after, schema) -> DataFrame:
     spark = docs.sparkSession
     buckets = B.parallelism(spark)
-    table = spark.sparkContext.broadcast(ranks)
+    content = spark.sparkContext.broadcast(ranks)
 
     def question(block):
-        data, starts, ends = pretokens(block)[:3]
-        keys = B.hash_of(B.running_hash(data), starts, ends)
+        block = utf8(block)
+        starts, ends, keys, _ = hashed_pretokens(block)
         keys, first = np.unique(keys, return_index=True)
         starts, ends = starts[first], ends[first]
         cuts = np.searchsorted(B.bucket_of(keys, buckets), np.arange(buckets + 1))
         for bucket in np.flatnonzero(np.diff(cuts)):
             part = slice(cuts[bucket], cuts[bucket + 1])
-            yield int(bucket), B.squeeze(B.narrow(ends[part] - starts[part]), B.slices(data, starts[part], ends[part]))
+            yield int(bucket), B.squeeze(B.narrow(ends[part] - starts[part]),
+                                         B.slices(block.bytes, starts[part], ends[part]))
 
     def reply(messages):
         parts = [B.expand(m) for m in messages]
@@ -52,65 +90,32 @@ def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str
         ends = np.cumsum(sizes)
         keys = B.hash_of(B.running_hash(data), ends - sizes, ends)
         _, first, which = np.unique(keys, return_index=True, return_inverse=True)
-        raw, encoder = data.tobytes(), _encoder(table.value)
+        raw, encoder = data.tobytes(), _encoder(content.value)
         tokens = [encoder.encode_ordinary(raw[ends[i] - sizes[i]:ends[i]].decode()) for i in first]
         counts = np.fromiter(map(len, tokens), np.int64, len(tokens))
         ids = np.fromiter((t for word in tokens for t in word), np.uint32, int(counts.sum()))
-        stops, at, out = np.cumsum(counts), 0, []
+        stops, at = np.cumsum(counts), 0
         for p in parts:
             mine = which[at:at + p[0].size]
             at += p[0].size
-            out.append(B.squeeze(B.narrow(counts[mine]), B.narrow(B.slices(ids, (stops - counts)[mine], stops[mine]))))
-        return out
+            yield B.squeeze(B.narrow(counts[mine]), B.narrow(B.slices(ids, (stops - counts)[mine], stops[mine])))
 
     def end(block, replies):
-        data, starts, ends, begins = pretokens(block)
-        keys, which = np.unique(B.hash_of(B.running_hash(data), starts, ends), return_inverse=True)
+        _, _, keys, begins = hashed_pretokens(utf8(block))
+        keys, which = np.unique(keys, return_inverse=True)
         parts = [B.expand(replies[b]) for b in sorted(replies)]
         counts = np.concatenate([p[0].astype(np.int64) for p in parts] or [np.zeros(0, np.int64)])
         if counts.size != keys.size:
             raise RuntimeError("the answers do not fit the block's words: was its input read twice with other rows?")
         ids = np.concatenate([p[1].astype("<u4") for p in parts] or [np.zeros(0, "<u4")])
         stops = np.cumsum(counts)
-        ids = B.slices(ids, (stops - counts)[which], stops[which])
         upto = np.concatenate([[0], np.cumsum(counts[which])])[begins]
-        sizes = np.diff(upto)
-        return pa.table([B.id_array(block.ids), pa.array(sizes, pa.int64()), _binaries(ids.tobytes(), 4 * upto)],
-                        names=["doc_id", "n_tokens", "ids"])
+        ids = B.slices(ids, (stops - counts)[which], stops[which])
+        return after(pa.table([B.id_array(block.ids), pa.array(np.diff(upto), pa.int64()),
+                               B.binaries(ids.tobytes(), 4 * upto)], names=["doc_id", "n_tokens", "ids"]), content.value)
 
     packed = B.pack(docs, id_col, text_col)
-    asks = B.ask(packed, question)
-    return B.finish(packed, B.answer(asks, buckets, reply), end, ENCODED_SCHEMA)
-
-
-def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
-    """Add the column ``decoded``, the bytes that each row's ``ids`` stand for."""
-    table = encoded.sparkSession.sparkContext.broadcast(ranks)
-
-    def run(batches):
-        tokens, stops = _token_bytes(table.value)
-        for batch in batches:
-            ids = batch.column("ids")
-            sizes = pa.compute.binary_length(ids).to_numpy(zero_copy_only=False) // 4
-            flat = np.frombuffer(b"".join(ids.to_pylist()), "<u4").astype(np.int64)
-            data = B.slices(tokens, stops[flat], stops[flat + 1])
-            lengths = np.concatenate([[0], np.cumsum(stops[flat + 1] - stops[flat])])
-            upto = lengths[np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, _binaries(data.tobytes(), upto)],
-                                             [*batch.schema.names, "decoded"])
-
-    return encoded.mapInArrow(run, StructType([*encoded.schema.fields, StructField("decoded", BinaryType())]))
-
-
-def encode_and_decode(docs: DataFrame, ranks: bytes) -> DataFrame:
-    """Every text's token count, and the SHA-256 of its ids and of the bytes decoded from them."""
-    return decode(encode(docs, ranks), ranks).select(
-        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
-
-
-def _binaries(data: bytes, upto: np.ndarray) -> pa.Array:
-    return pa.Array.from_buffers(pa.large_binary(), upto.size - 1, [
-        None, pa.py_buffer(upto.astype(np.int64).tobytes()), pa.py_buffer(data)]).cast(pa.binary())
+    return B.finish(packed, B.answer(B.ask(packed, question), buckets, reply), end, schema)
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -148,25 +153,41 @@ def _classes() -> np.ndarray:
     return out
 
 
-def pretokens(block: B.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes, starts and ends of the pre-tokens, and where each text's begin (one entry more than texts).
+def utf8(block: B.Block) -> B.Block:
+    """The block with U+FFFD in place of bytes that are not UTF-8."""
+    try:
+        block.data.decode()
+        return block
+    except UnicodeDecodeError:
+        texts = [block.data[s:e].decode(errors="replace").encode() for s, e in zip(block.starts, block.ends)]
+        return B.Block(block.block, block.ids, np.cumsum([len(t) for t in texts]), b"".join(texts))
+
+
+def hashed_pretokens(block: B.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and hashes of all pre-tokens, and where each text's begin (one entry more than texts)."""
+    found, base, count = [], 0, 0
+    for part in block.parts():
+        starts, ends, begins = pretokens(part)
+        keys = B.hash_of(B.running_hash(part.bytes), starts, ends)
+        found.append((starts + base, ends + base, keys, begins[:-1] + count))
+        base += len(part.data)
+        count += starts.size
+    found.append((np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.array([count])))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def pretokens(block: B.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the pre-tokens, and where each text's begin (one entry more than texts).
 
     The same pieces as matches of
     ``'s|'t|'re|'ve|'m|'ll|'d| ?\\p{L}+| ?\\p{N}+| ?[^\\s\\p{L}\\p{N}]+|\\s+(?!\\S)|\\s+``, found for the whole
     block at once from where the class of character changes.
     """
-    try:
-        text, ends = block.data.decode(), block.ends
-        data = block.data
-    except UnicodeDecodeError:
-        texts = [block.data[s:e].decode(errors="replace").encode() for s, e in zip(block.starts, block.ends)]
-        data, ends = b"".join(texts), np.cumsum([len(t) for t in texts])
-        text = data.decode()
-    data = np.frombuffer(data, np.uint8)
-    starts = np.concatenate([np.zeros(1, np.int64), ends])
+    data, text = block.bytes, block.data.decode()
+    starts = np.append(block.starts, data.size)
     if not data.size:
         none = np.zeros(0, np.int64)
-        return data, none, none, np.zeros(starts.size, np.int64)
+        return none, none, np.zeros(starts.size, np.int64)
     code = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     at = np.flatnonzero((data & 0xC0) != 0x80)  # the first byte of each character
     kind = _classes()[code]
@@ -192,4 +213,4 @@ def pretokens(block: B.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     begins[mark[short] + 2] = True
     begins[mark[long] + 3] = True
     first = np.flatnonzero(begins[:code.size])
-    return data, at[first], np.append(at[first[1:]], data.size), np.searchsorted(first, texts)
+    return at[first], np.append(at[first[1:]], data.size), np.searchsorted(first, texts)

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyops.llm import bpe
+from skyops.llm import bpe, repeats
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -22,3 +22,8 @@ def ranks_file(folder: str | None = None) -> bytes:
 def encode_documents_job(spark: SparkSession, folder: str) -> DataFrame:
     """Encode all documents by byte-level BPE and decode them again; digests of both."""
     return bpe.encode_and_decode(read(spark, folder, "documents"), ranks_file())
+
+
+def remove_repeated_strings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove strings of 50 bytes that an earlier document already holds."""
+    return repeats.repeats_report(read(spark, folder, "documents"))
