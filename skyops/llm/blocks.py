@@ -135,9 +135,10 @@ def asks_of(block: int, messages) -> pa.RecordBatch:
 
 
 def answer(asks: DataFrame, buckets: int, reply: Callable[[list[bytes]], Iterable[bytes]]) -> DataFrame:
-    """Answer all messages of a bucket at once: ``reply`` gives one answer to each, in order."""
+    """Answer all messages of a bucket at once: ``reply`` gives one answer to each, in order of their blocks."""
 
     def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("block")  # so that a repeated task gives the same answers
         answers = list(reply(table.column("ask").to_pylist()))
         return pa.table([table.column("block"), table.column("bucket"), pa.array(answers, pa.binary())],
                         names=["block", "bucket", "answer"])
@@ -167,6 +168,14 @@ def binaries(data: bytes, upto: np.ndarray) -> pa.Array:
         None, pa.py_buffer(upto.astype(np.int64).tobytes()), pa.py_buffer(data)]).cast(pa.binary())
 
 
+def seen_elsewhere(messages: list[bytes]) -> list[bytes]:
+    """Reply for ``answer``: for each key of each block, whether another block has it too."""
+    parts = [expand(m)[0] for m in messages]
+    _, which, counts = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+    more = np.split(counts[which] > 1, np.cumsum([p.size for p in parts])[:-1])
+    return [squeeze(np.packbits(m)) for m in more]
+
+
 def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     """The part of the key space that hashed keys lie in; sorted keys are in order of their buckets."""
     return ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
@@ -184,7 +193,7 @@ _powers: dict[str, np.ndarray] = {}
 def _power(name: str, base: np.uint64, size: int) -> np.ndarray:
     have = _powers.get(name)
     if have is None or have.size < size:
-        have = np.full(1 << max(18, size.bit_length()), base, np.uint64)
+        have = np.full((size >> 18) + 1 << 18, base, np.uint64)
         have[0] = 1
         np.cumprod(have, out=have)
         if size <= 2 * BLOCK_BYTES:

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyops.llm import bpe, repeats
+from skyops.llm import backoff, bpe, near_duplicates, repeats
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -27,3 +27,13 @@ def encode_documents_job(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeated_strings_job(spark: SparkSession, folder: str) -> DataFrame:
     """Remove strings of 50 bytes that an earlier document already holds."""
     return repeats.repeats_report(read(spark, folder, "documents"))
+
+
+def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents that share three quarters of their five-word shingles."""
+    return near_duplicates.near_duplicates(read(spark, folder, "documents"))
+
+
+def backoff_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents by a backoff language model trained on those that are not held out."""
+    return backoff.score(read(spark, folder, "documents"))

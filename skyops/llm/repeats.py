@@ -35,7 +35,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
 
     ``kept`` is binary, since a repeat may end within a character.
     """
-    buckets = B.parallelism(docs.sparkSession)
+    buckets = 2 * B.parallelism(docs.sparkSession)  # a bucket's suffixes take many times the room of its message
 
     def name_anchors(block):
         keys = np.unique(Runs(block, length).keys)
@@ -53,8 +53,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
         runs.keep_shared({b: r for b, r in replies.items() if b < buckets}, buckets)
         return runs.cut({b - buckets: r for b, r in replies.items() if b >= buckets}, buckets)
 
-    packed = B.pack(docs, id_col, text_col)
-    shared = B.answer(B.ask(packed, name_anchors), buckets, _seen_elsewhere)
+    packed = B.pack(docs, id_col, text_col, B.BLOCK_BYTES // 2)
+    shared = B.answer(B.ask(packed, name_anchors), buckets, B.seen_elsewhere)
     pieces = B.finish(packed, shared, send_pieces, B.ASK_SCHEMA)
     first = B.answer(pieces, buckets, lambda messages: _first_holders(messages, length))
     both = shared.unionByName(first.withColumn("bucket", F.col("bucket") + buckets))
@@ -67,14 +67,6 @@ def repeats_report(docs: DataFrame) -> DataFrame:
                                        F.sha2("kept", 256).alias("kept_sha256"))
 
 
-def _seen_elsewhere(messages: list[bytes]) -> list[bytes]:
-    """For each anchor of each block, whether another block has it too."""
-    parts = [B.expand(m)[0] for m in messages]
-    _, which, counts = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
-    more = np.split(counts[which] > 1, np.cumsum([p.size for p in parts])[:-1])
-    return [B.squeeze(np.packbits(m)) for m in more]
-
-
 class Runs:
     """A block's strings of ``length`` bytes, in runs of neighbours with the same anchor.
 
@@ -234,14 +226,16 @@ def sorted_suffixes(data: np.ndarray, sizes: np.ndarray, strings: np.ndarray, le
     """
     begin = np.cumsum(sizes) - sizes
     many = sizes - length + 1
-    place = np.repeat(begin - np.cumsum(many) + many, many) + np.arange(many.sum())
-    piece = np.repeat(np.arange(sizes.size), many)
+    small_ints = np.int32 if data.size < 1 << 31 else np.int64
+    place = np.repeat((begin - np.cumsum(many) + many).astype(small_ints), many)
+    place += np.arange(place.size, dtype=small_ints)
+    piece = np.repeat(np.arange(sizes.size, dtype=small_ints), many)
     head = data[place]
     # Stage one: which suffixes are smaller than their successors, and those in order.
     ending = np.zeros(place.size, bool)
     ending[np.cumsum(many) - 1] = True
     following = np.append(head[1:], 0)
-    decided = np.where(ending | (head != following), np.arange(place.size), place.size)
+    decided = np.where(ending | (head != following), np.arange(place.size, dtype=small_ints), small_ints(place.size))
     decided = np.minimum.accumulate(decided[::-1])[::-1]
     small = (ending | (head < following))[decided]
     starting = np.concatenate([[True], ending[:-1]]) if place.size else ending
