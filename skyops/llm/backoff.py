@@ -41,7 +41,7 @@ def score(docs: DataFrame, order: int = 2, folds: int = 7, fold: int = 2, id_col
     ``folds``. ``base_score`` is the score of a model of single tokens with one added to every count.
     """
     buckets = B.parallelism(docs.sparkSession)
-    packed = B.pack(docs, id_col, text_col)
+    packed = B.pack(docs, id_col, text_col, 2 * B.BLOCK_BYTES)  # larger blocks repeat fewer n-grams
     held = lambda ids: np.array([i != B.NO_ID and crc32(str(i).encode()) % folds == fold for i in ids.tolist()], bool)
 
     def model(block, replies):
@@ -103,8 +103,8 @@ class Model:
         for b in range(self.buckets):
             part = slice(cuts[b], cuts[b + 1])
             key = keys_[part]
-            # Within a bucket 48 bits tell n-grams apart; words, whose counts are exact, keep all 64.
-            names = (key,) if exact else (key.astype(np.uint32), (key >> np.uint64(32)).astype(np.uint16))
+            # Within a bucket 40 bits tell n-grams apart; words, whose counts are exact, keep all 64.
+            names = (key,) if exact else (key.astype(np.uint32), (key >> np.uint64(32)).astype(np.uint8))
             yield b, B.squeeze(*names, *(c[part] if c.dtype.kind == "f" else B.narrow(c[part]) for c in columns))
 
     def count_messages(self, n: int):

@@ -23,6 +23,8 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from skyops.session import work_root
+
 BLOCK_BYTES = 2 << 20
 NO_ID = np.iinfo(np.int64).max  # stands for a null id, which is larger than every other id
 
@@ -36,6 +38,18 @@ def parallelism(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def computed(rows: DataFrame) -> DataFrame:
+    """The rows, computed once and kept in the shared checkpoint folder."""
+    work_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def small_side(rows: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """Rows for one side of a join, computed once: broadcast if there are at most so many, else joined by shuffle."""
+    rows = computed(rows)
+    return F.broadcast(rows) if rows.count() <= most else rows
+
+
 def squeeze(*arrays: np.ndarray) -> bytes:
     """Arrays as one compressed message; ``expand`` gives them back."""
     parts = [np.ascontiguousarray(a) for a in arrays]
@@ -81,35 +95,35 @@ def unpack(row: dict) -> Block:
                  zstandard.ZstdDecompressor().decompress(row["body"]))
 
 
+def in_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
+    """Blocks of the rows (id, text as binary) that a task reads; a text longer than a block is one of its own."""
+    for batch in batches:
+        ids = batch.column(0).fill_null(NO_ID).to_numpy(zero_copy_only=False).astype(np.int64)
+        texts = batch.column(1).fill_null(b"")
+        ends = np.cumsum(pa.compute.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+        first = 0
+        while first < ids.size:
+            base = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, base + block_bytes, "right")))
+            yield Block(0, ids[first:last], ends[first:last] - base, b"".join(texts.slice(first, last - first).to_pylist()))
+            first = last
+
+
 def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
          block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Group the texts into blocks, spread over the shuffle partitions by block.
 
-    A null text counts as empty and a null id as the largest id. A text longer than a block is a
-    block of its own. All passes over the blocks read this one shuffle.
+    A null text counts as empty and a null id as the largest id. All passes over the blocks read this one
+    shuffle.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        number = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            ids = batch.column(0).fill_null(NO_ID).to_numpy(zero_copy_only=False)
-            texts = batch.column(1).fill_null(b"")
-            sizes = np.cumsum(pa.compute.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
-            first = 0
-            while first < len(ids):
-                base = sizes[first - 1] if first else 0
-                last = max(first + 1, int(np.searchsorted(sizes, base + block_bytes, "right")))
-                body = b"".join(texts.slice(first, last - first).to_pylist())
-                yield pa.RecordBatch.from_pydict({
-                    "block": pa.array([number], pa.int64()),
-                    "ids": [ids[first:last].astype(np.int64).tobytes()],
-                    "ends": [(sizes[first:last] - base).astype(np.int64).tobytes()],
-                    "body": [zstandard.ZstdCompressor(3).compress(body)],
-                })
-                number += 1
-                first = last
+        for number, block in enumerate(in_blocks(batches, block_bytes), TaskContext.get().partitionId() << 32):
+            yield pa.RecordBatch.from_pydict({
+                "block": pa.array([number], pa.int64()), "ids": [block.ids.tobytes()], "ends": [block.ends.tobytes()],
+                "body": [zstandard.ZstdCompressor(3).compress(block.data)]})
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     return texts.mapInArrow(run, BLOCK_SCHEMA).repartition("block")
@@ -135,7 +149,10 @@ def asks_of(block: int, messages) -> pa.RecordBatch:
 
 
 def answer(asks: DataFrame, buckets: int, reply: Callable[[list[bytes]], Iterable[bytes]]) -> DataFrame:
-    """Answer all messages of a bucket at once: ``reply`` gives one answer to each, in order of their blocks."""
+    """Answer all messages of a bucket at once: ``reply`` gives one answer to each, in order of their blocks.
+
+    The answers are dealt out by block once, for every ``finish`` that uses them.
+    """
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("block")  # so that a repeated task gives the same answers
@@ -143,7 +160,8 @@ def answer(asks: DataFrame, buckets: int, reply: Callable[[list[bytes]], Iterabl
         return pa.table([table.column("block"), table.column("bucket"), pa.array(answers, pa.binary())],
                         names=["block", "bucket", "answer"])
 
-    return asks.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(run, ANSWER_SCHEMA)
+    return asks.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(
+        run, ANSWER_SCHEMA).repartition("block")
 
 
 def finish(blocks: DataFrame, answers: DataFrame, end: Callable[[Block, dict[int, bytes]], pa.Table],
@@ -230,13 +248,14 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
-def words(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Lower-cased (A-Z) bytes, starts and ends of the words between ASCII white space, and where each text's words begin.
+def words(block: Block, separates: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Lower-cased (A-Z) bytes, starts and ends of the words, and where each text's words begin.
 
-    The last array has one more entry than the block has texts.
+    Words lie between bytes that separate, ASCII white space by default. The last array has one more entry than
+    the block has texts.
     """
     data = _LOWER[block.bytes]
-    inside = ~_SPACE[data]
+    inside = ~separates[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     stops = inside.copy()

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from skyops.llm import backoff, bpe, near_duplicates, repeats
+from skyops.llm import (backoff, bpe, credentials, exact_search, mixing, near_duplicates, nearest, repeats, toxicity,
+                        warc)
+from skyops.session import fresh_path
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -37,3 +39,37 @@ def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
 def backoff_scores_job(spark: SparkSession, folder: str) -> DataFrame:
     """Score all documents by a backoff language model trained on those that are not held out."""
     return backoff.score(read(spark, folder, "documents"))
+
+
+def archive_pages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as WARC archives and list the records read back from them."""
+    archive = fresh_path(spark, "archive")
+    warc.write_archive(read(spark, folder, "pages"), archive)
+    return warc.read_archive(spark, archive, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def toxicity_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents for toxicity, learning from the labels outside one fold in five."""
+    docs = read(spark, folder, "documents")
+    return toxicity.score(docs, toxicity.train(docs, read(spark, folder, "labels")))
+
+
+def mix_documents_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents a mixture of all sources holds, in which epochs and order."""
+    return mixing.mix(read(spark, folder, "documents")).select("doc_id", "source", "n_tokens", "epoch", "place")
+
+
+def exact_neighbours_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 rows with the largest whole-number inner products, for every fiftieth embedding."""
+    return exact_search.exact_top_k(read(spark, folder, "embeddings"), F.expr("vec_id % 50 = 0"))
+
+
+def near_neighbours_job(spark: SparkSession, folder: str) -> DataFrame:
+    """About the 20 nearest rows by inner product, for every twentieth embedding."""
+    return nearest.nearest(read(spark, folder, "embeddings"), F.expr("vec_id % 20 = 0"))
+
+
+def find_credentials_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the documents hold credentials."""
+    return credentials.credentials_report(read(spark, folder, "documents"))

@@ -8,10 +8,11 @@ document's component of linked ones.
    those can have no link and goes no further; no link is lost.
 2. Each register of a sketch keeps the least of exponentially distributed values of the set's shingles,
    truncated to powers of BASE. Sets that agree on a band of ``BAND`` registers are candidates.
-3. In every band one document, that with the fewest shingles of its own, is compared with all others.
-   That joins a group of many copies with one comparison each. Only documents of a band that are then
-   still in different components are compared with each other.
-4. A pair whose likelihood allows the similarity is confirmed on the full sets.
+3. In every band one document, the centre, that with the fewest shingles of its own, is compared with all
+   others on the full sets. That joins a group of many copies with one comparison each.
+4. Documents of a band that are then still in different components are candidates for each other, unless
+   what each has in common with the centre, and what else it shares with anyone, cannot suffice. A pair
+   whose joint likelihood allows the similarity is confirmed on the full sets.
 
 Documents with the same set are one node, so copies cost nothing. Texts that are null or have no words
 are linked with nothing. A null id never names a component unless no document in it has an id. Columns
@@ -43,21 +44,35 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, words: int = 5, i
              .agg(F.first(F.struct("n_shingles", "n_shared", "registers", "shingles", "bands")).alias("x")).select("node", "x.*"))
     nodes = _staged(nodes)
     sizes = nodes.select("node", "n_shingles", "n_shared", F.explode("bands").alias("band"))
+    marks = nodes.select("node", F.transform("bands", lambda b: F.hash(b)).alias("marks"))
     centre = sizes.groupBy("band").agg(
         F.min(F.struct(F.expr("n_shingles - n_shared").alias("own"), "node", "n_shingles", "n_shared")).alias("c"),
         F.count("*").alias("many")).where("many > 1")
     centre = centre.select("band", *(F.col(f"c.{x}").alias(f"{x}_b") for x in ("node", "n_shingles", "n_shared")))
     stars = sizes.join(centre, "band").where(_possible(similarity))
-    links = _staged(_linked(stars, nodes, similarity))
+    compared = _staged(_overlaps(stars, nodes))
+    alike = F.expr(f"common >= {similarity} * (size_a + size_b - common)")
+    links = compared.where(alike).select("a", "b")
     roots = components(links)
     members = sizes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = members.groupBy("band", "root").count().groupBy("band").agg(
         F.max(F.struct("count", "root"))["root"].alias("main"), F.count("*").alias("roots")).where("roots > 1")
-    split = _staged(members.join(groups.select("band", "main"), "band"))
-    other = split.select("band", *(F.col(x).alias(f"{x}_b") for x in ("node", "n_shingles", "n_shared", "root")))
+    central = compared.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+                              .alias("p"), "common").select(F.col("p.a").alias("node"), F.col("p.b").alias("centre"), "common")
+    split = members.join(groups.select("band", "main"), "band").join(
+        centre.select("band", F.col("node_b").alias("centre")), "band").join(central, ["node", "centre"], "left").join(
+        marks, "node")
+    # Without a comparison, all that it shares counts as common with the centre and as something else.
+    split = _staged(split.withColumn("more", F.expr("if(node = centre, 0, n_shared - coalesce(common, 0))")).withColumn(
+        "common", F.expr("if(node = centre, n_shingles, coalesce(common, n_shared))")))
+    other = split.select("band", *(F.col(x).alias(f"{x}_b") for x in (
+        "node", "n_shingles", "n_shared", "root", "common", "more", "marks")))
+    here = F.expr("array_position(zip_with(marks, marks_b, (x, y) -> x = y), true) = shiftright(band, 42) + 1")
     rest = split.where("root != main").join(other, "band").where(
-        _possible(similarity) & F.expr("root != root_b and (root_b = main or node < node_b)"))
-    more = _staged(_linked(rest, nodes, similarity))
+        _possible(similarity) & F.expr("root != root_b and (root_b = main or node < node_b)")
+        & F.expr(f"(least(common, common_b) + least(more, more_b)) * {1 + similarity} >= (n_shingles + n_shingles_b) * {similarity}")
+        & here)  # once, in the first band that the two share
+    more = _staged(_overlaps(rest, nodes, similarity).where(alike).select("a", "b"))
     if not more.isEmpty():
         roots = components(links.union(more))
     found = sketches.select("doc_id", "n_shingles", "node").join(roots, "node", "left").withColumn(
@@ -166,8 +181,11 @@ def _possible(similarity: float):
             & (F.least("n_shared", "n_shared_b", "n_shingles", "n_shingles_b") * (1 + similarity) >= total * similarity))
 
 
-def _linked(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
-    """Of candidate pairs (node, node_b), those that reach the similarity, as (a, b)."""
+def _overlaps(pairs: DataFrame, nodes: DataFrame, similarity: float | None = None) -> DataFrame:
+    """How many shingles pairs (node, node_b) have in common: (a, b, size_a, size_b, common).
+
+    With a similarity, pairs are left out whose sketches make it unlikely.
+    """
     sets = nodes.select("node", "registers", "shingles")
     pairs = pairs.select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
     both = pairs.join(sets.toDF("a", "ra", "sa"), "a").join(sets.toDF("b", "rb", "sb"), "b")
@@ -176,17 +194,19 @@ def _linked(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                column = lambda name: part.column(name).to_pylist()
-                left, right = (np.array([np.frombuffer(r, np.uint16) for r in column(c)]) for c in ("ra", "rb"))
-                sa, sb = ([np.frombuffer(s, np.uint64) for s in column(c)] for c in ("sa", "sb"))
-                good = plausible(left, right, np.array([s.size for s in sa]), np.array([s.size for s in sb]), similarity)
-                for i in np.flatnonzero(good):
-                    common = np.intersect1d(sa[i], sb[i], assume_unique=True).size
-                    good[i] = common >= similarity * (sa[i].size + sb[i].size - common)
-                yield pa.RecordBatch.from_arrays([part.column("a").filter(pa.array(good)),
-                                                  part.column("b").filter(pa.array(good))], ["a", "b"])
-
-    return both.mapInArrow(run, "a long, b long")
+                column = lambda name, kind: [np.frombuffer(x, kind) for x in part.column(name).to_pylist()]
+                left, right = column("sa", np.uint64), column("sb", np.uint64)
+                sizes = [np.array([x.size for x in side], np.int64) for side in (left, right)]
+                rows = np.arange(part.num_rows)
+                if similarity:
+                    rows = np.flatnonzero(plausible(np.array(column("ra", np.uint16)), np.array(column("rb", np.uint16)),
+                                                    *sizes, similarity))
+                common = [np.intersect1d(left[i], right[i], assume_unique=True).size for i in rows]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("a").take(pa.array(rows)), part.column("b").take(pa.array(rows)), pa.array(sizes[0][rows]),
+                     pa.array(sizes[1][rows]), pa.array(common, pa.int64())], ["a", "b", "size_a", "size_b", "common"])
+
+    return both.mapInArrow(run, "a long, b long, size_a long, size_b long, common long")
 
 
 def plausible(left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_right: np.ndarray, similarity: float) -> np.ndarray:
