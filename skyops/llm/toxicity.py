@@ -73,13 +73,13 @@ def votes(block: B.Block, keys: np.ndarray) -> np.ndarray:
     return out
 
 
-def fit(labelled: DataFrame, fit_rows: int = FIT_ROWS, id_col: str = "doc_id", text_col: str = "text",
+def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS, id_col: str = "doc_id", text_col: str = "text",
         label_col: str = "toxic") -> Classifier:
-    """Learn from (id, text, label) rows; of more than ``fit_rows`` those with the least hashes of their ids."""
-    rows = labelled.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
-    picked = rows.select(id_col, label_col).orderBy(F.xxhash64(id_col), id_col).limit(fit_rows).select(id_col).distinct()
-    rows = rows.join(picked, id_col, "left_semi").select(
-        F.col(label_col).cast("long").alias("label"), F.col(text_col).cast("binary").alias("text"))
+    """Learn from labelled documents; of more than ``fit_rows`` labels those with the least hashes of their ids."""
+    picked = labels.select(F.col(id_col), F.col(label_col).cast("long").alias("label")).dropna().orderBy(
+        F.xxhash64(id_col), id_col, "label").limit(fit_rows)
+    rows = B.computed(docs.select(id_col, F.col(text_col).cast("binary").alias("text")).join(
+        F.broadcast(picked), id_col).select("label", "text"))
 
     def count(batches):
         for block in B.in_blocks(batches):
@@ -175,5 +175,4 @@ def keep_clean(docs: DataFrame, model: Classifier, text_col: str = "text") -> Da
 
 def train(docs: DataFrame, labels: DataFrame, folds: int = 5) -> Classifier:
     """Fit on the labelled documents outside the held-out fold: CRC-32 of the id as text, modulo ``folds``, is 0."""
-    rows = labels.select("doc_id", "toxic").where(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds != 0)
-    return fit(docs.select("doc_id", "text").join(rows, "doc_id"))
+    return fit(docs, labels.where(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds != 0))
