@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyops.functions import guard
-from skyops.session import work_root
 
 APPLIED, REJECTED, DELAYED = "applied", "rejected", "delayed"
 
@@ -90,16 +89,6 @@ def decide(requests: DataFrame, checks: list[tuple[str, Column]], keys: dict[str
     return resolve_conflicts(requests.withColumn("reason", first_failure(checks)), keys)
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Store a decided batch once so outcomes and table changes read the same rows.
-
-    Uses a reliable checkpoint in the session's shared folder, which also cuts the
-    lineage of long chains of changes.
-    """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def outcomes(decided: DataFrame, *extra: Column, status: Column | None = None) -> DataFrame:
     """request_id, status ('applied' or 'rejected' unless given), reason, then ``extra``."""
     default = F.when(F.col("reason").isNull(), F.lit(APPLIED)).otherwise(F.lit(REJECTED))
@@ -116,7 +105,10 @@ def accepted(decided: DataFrame) -> DataFrame:
 
 
 def flag_join(df: DataFrame, lookup: DataFrame, on: list[str] | str, flag: str) -> DataFrame:
-    """Left join a lookup of distinct keys, adding boolean ``flag`` (False when absent)."""
+    """Left join a lookup table by its keys, adding boolean ``flag`` (False when absent).
+
+    Only the lookup's rows that match the batch are made distinct, not the whole table.
+    """
     cols = [on] if isinstance(on, str) else on
-    marks = lookup.select(*cols).distinct().withColumn(flag, F.lit(True))
+    marks = lookup.select(*cols).join(df.select(*cols).distinct(), cols, "left_semi").distinct().withColumn(flag, F.lit(True))
     return df.join(marks, cols, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))

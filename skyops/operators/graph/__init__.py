@@ -12,17 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyops.session import work_root
+from skyops.session import staged
 from skyops.sources.snapshot import Snapshot, snapshot_job
 
 c = F.col
 
 
-def _keep(df: DataFrame) -> DataFrame:
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def airport_edges(snap: Snapshot, positive_only: bool = False) -> DataFrame:
     """src, dst, distance for legs whose departure and arrival are both airportIDs."""
     ids = snap["airport"].select("airportID").distinct()
@@ -36,7 +31,7 @@ def airport_edges(snap: Snapshot, positive_only: bool = False) -> DataFrame:
     )
 
 
-def leg_reachability(snap: Snapshot, max_rounds: int | None = None) -> DataFrame:
+def leg_reachability(snap: Snapshot) -> DataFrame:
     """For every airport: reachable = other airports reachable by one or more legs,
     max_hops = the largest fewest-legs count among them (0 when none).
 
@@ -47,21 +42,19 @@ def leg_reachability(snap: Snapshot, max_rounds: int | None = None) -> DataFrame
     """
     edges = airport_edges(snap).select("src", "dst").distinct()
     step = edges.select(c("src").alias("mid"), c("dst").alias("to"))
-    known = _keep(edges.select("src", "dst", F.lit(1).alias("hops")))
+    known = staged(edges.select("src", "dst", F.lit(1).alias("hops")))
     frontier = known
-    rounds = 1
-    while max_rounds is None or rounds < max_rounds:
+    while True:
         reached = (
             frontier.join(step, frontier["dst"] == step["mid"])
             .select("src", c("to").alias("dst"), (c("hops") + 1).alias("hops"))
             .distinct()
         )
-        fresh = _keep(reached.join(known, ["src", "dst"], "left_anti"))
+        fresh = staged(reached.join(known, ["src", "dst"], "left_anti"))
         if fresh.isEmpty():
             break
-        known = _keep(known.unionByName(fresh))
+        known = staged(known.unionByName(fresh))
         frontier = fresh
-        rounds += 1
     per_source = known.filter(c("src") != c("dst")).groupBy(c("src").alias("airportID")).agg(
         F.count(F.lit(1)).alias("reachable"), F.max("hops").cast("int").alias("max_hops"))
     return snap["airport"].select("airportID").distinct().join(per_source, "airportID", "left").select(
@@ -81,7 +74,7 @@ def hub_shortest_distances(snap: Snapshot, hub_location: str = "port_1") -> Data
     """
     edges = airport_edges(snap, positive_only=True)
     hubs = snap["airport"].filter(c("locationID") == hub_location).select("airportID").distinct()
-    best = _keep(hubs.select(c("airportID").alias("v"), F.lit(0).cast("long").alias("d"), F.lit(0).alias("h")))
+    best = staged(hubs.select(c("airportID").alias("v"), F.lit(0).cast("long").alias("d"), F.lit(0).alias("h")))
     changed = best
     while True:
         offers = (
@@ -90,14 +83,14 @@ def hub_shortest_distances(snap: Snapshot, hub_location: str = "port_1") -> Data
             .groupBy("v").agg(F.min(F.struct("d", "h")).alias("p"))
             .select("v", c("p.d").alias("d"), c("p.h").alias("h"))
         )
-        better = _keep(
+        better = staged(
             offers.join(best.select("v", c("d").alias("d0"), c("h").alias("h0")), "v", "left")
             .filter(c("d0").isNull() | (c("d") < c("d0")) | ((c("d") == c("d0")) & (c("h") < c("h0"))))
             .select("v", "d", "h")
         )
         if better.isEmpty():
             break
-        best = _keep(best.join(better.select("v"), "v", "left_anti").unionByName(better))
+        best = staged(best.join(better.select("v"), "v", "left_anti").unionByName(better))
         changed = better
     return best.select(c("v").alias("airportID"), c("d").alias("distance"), c("h").cast("int").alias("hops"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyops.functions import key_text
-from skyops.session import fresh_path
+from skyops.session import fresh_path, staged as written
 from skyops.sources.outputs import publish
 from skyops.sources.schemas import DOMAIN_SCHEMAS, PRIMARY_KEYS
 from skyops.sources.snapshot import Snapshot, load_snapshot, write_changes
@@ -260,12 +260,33 @@ def cascade_delete(snap: Snapshot, keys: DataFrame) -> tuple[dict[str, DataFrame
     return tables, report
 
 
+def _blocked_renames(rows: DataFrame) -> DataFrame:
+    """old_value of the renames whose chain ends at a flight that keeps its ID.
+
+    Each row points to the row that frees its new_value. Following the pointers of pointers
+    halves what is left of every chain in each round; rows of a ring never reach an end.
+    """
+    frees = rows.select(F.col("old_value").alias("new_value"), F.lit(True).alias("freed"))
+    state = written(rows.join(frees, "new_value", "left").select(
+        "old_value", F.when(F.col("taken") & F.col("freed"), F.col("new_value")).alias("next"),
+        (F.coalesce("taken", F.lit(False)) & F.col("freed").isNull()).alias("blocked")))
+    reach, waiting = 1, state.filter("next is not null").count()
+    while reach <= waiting:
+        ahead = state.select(F.col("old_value").alias("next"), F.col("next").alias("after"), F.col("blocked").alias("end"))
+        state = written(state.join(ahead, "next", "left").select(
+            "old_value", F.col("after").alias("next"), (F.col("blocked") | F.coalesce("end", F.lit(False))).alias("blocked")))
+        reach *= 2
+    return state.filter("blocked").select("old_value")
+
+
 def cascade_rekey(snap: Snapshot, mapping: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
     """Rename flight IDs by ``mapping`` (old_value, new_value) and carry them into tickets.
 
     A mapping row is rejected if old_value is not a flightID or occurs in several
-    mapping rows, if new_value is null, if new_value is an existing flightID that is
-    not itself renamed, or if several otherwise valid rows share its new_value.
+    mapping rows, if new_value is null, or if several otherwise valid rows share its
+    new_value. Then a row whose new_value is an existing flightID is rejected unless the
+    row that renames that flight is accepted, so a rejection spreads back along a chain,
+    while a closed ring is accepted. No flightID occurs twice afterwards.
     Returns the renamed flight and ticket tables and a report: table_name, row_key,
     old_value, new_value, action ('renamed' or 'rejected').
     """
@@ -278,18 +299,13 @@ def cascade_rekey(snap: Snapshot, mapping: DataFrame) -> tuple[dict[str, DataFra
         .withColumn("first_pass", F.coalesce(F.col("known"), F.lit(False)) & (F.col("uses") == 1)
                     & F.col("new_value").isNotNull())
     )
-    renamed = staged.filter("first_pass").select(F.col("old_value").alias("new_value"), F.lit(True).alias("moving"))
-    taken = ids.select(F.col("old_value").alias("new_value"), F.lit(True).alias("taken"))
     shared = staged.filter("first_pass").groupBy("new_value").agg(F.count(F.lit(1)).alias("claims"))
-    checked = (
-        staged.join(taken, "new_value", "left").join(renamed, "new_value", "left").join(shared, "new_value", "left")
-        .withColumn(
-            "accepted",
-            F.col("first_pass")
-            & ~(F.coalesce(F.col("taken"), F.lit(False)) & ~F.coalesce(F.col("moving"), F.lit(False)))
-            & (F.coalesce(F.col("claims"), F.lit(0)) == 1),
-        )
-    )
+    taken = ids.select(F.col("old_value").alias("new_value"), F.lit(True).alias("taken"))
+    valid = written(
+        staged.join(taken, "new_value", "left").join(shared, "new_value", "left")
+        .withColumn("valid", F.col("first_pass") & (F.coalesce(F.col("claims"), F.lit(0)) == 1)))
+    refused = _blocked_renames(valid.filter("valid").select("old_value", "new_value", "taken")).withColumn("blocked", F.lit(True))
+    checked = valid.join(refused, "old_value", "left").withColumn("accepted", F.col("valid") & F.col("blocked").isNull())
     moves = checked.filter("accepted").select("old_value", "new_value")
     flight_moves = moves.withColumnRenamed("old_value", "flightID")
     ticket_moves = moves.withColumnRenamed("old_value", "carrier")
@@ -313,7 +329,7 @@ def cascade_rekey(snap: Snapshot, mapping: DataFrame) -> tuple[dict[str, DataFra
             F.col("old").alias("old_value"), "new_value", F.lit("renamed").alias("action")),
         checked.filter(~F.col("accepted")).select(
             F.lit("mapping").alias("table_name"), F.col("old_value").alias("row_key"), "old_value",
-            "new_value", F.lit("rejected").alias("action")),
+            "new_value", F.lit("rejected").alias("action")).distinct(),
     ])
     return tables, report
 

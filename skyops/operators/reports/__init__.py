@@ -107,12 +107,12 @@ def people_in_the_air(snap: Snapshot) -> DataFrame:
         .groupBy(*pair)
         .agg(*_role_counts(), sorted_list("personID").alias("person_list"))
     )
-    planes = occupied.groupBy(*pair).agg(
+    carrying = airborne.join(occupied, [*pair, "locationID"], "left_semi")
+    planes = carrying.select(*pair, *SUPPORT_KEY, "locationID").distinct().groupBy(*pair).agg(
         F.count(F.lit(1)).alias("num_airplanes"), sorted_list("locationID").alias("airplane_list")
     )
     flights = (
-        airborne.join(occupied, [*pair, "locationID"], "left_semi")
-        .groupBy(*pair)
+        carrying.groupBy(*pair)
         .agg(
             sorted_list("flightID").alias("flight_list"),
             hms(F.min("next_time")).alias("earliest_arrival"),

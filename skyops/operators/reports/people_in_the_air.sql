@@ -15,7 +15,7 @@ pos AS (
     AND f.progress BETWEEN 0 AND len.n
     AND NOT (f.airplane_status = 'in_flight' AND f.progress = 0)),
 planes AS (SELECT DISTINCT airlineID, tail_num, locationID, plane_type FROM airplane),
-air AS (SELECT pos.departing_from, pos.arriving_at, pos.flightID, pos.next_time, pl.locationID
+air AS (SELECT pos.departing_from, pos.arriving_at, pos.flightID, pos.next_time, pl.airlineID, pl.tail_num, pl.locationID
         FROM pos JOIN planes pl ON pl.airlineID = pos.support_airline AND pl.tail_num = pos.support_tail
         WHERE pos.airplane_status = 'in_flight' AND pl.locationID IS NOT NULL),
 aboard AS (SELECT DISTINCT a.departing_from, a.arriving_at, a.locationID, pe.personID
@@ -29,7 +29,7 @@ ppl AS (SELECT departing_from, arriving_at,
                string_agg(DISTINCT personID, ',' ORDER BY personID) AS person_list
         FROM aboard GROUP BY departing_from, arriving_at),
 fl AS (SELECT a.departing_from, a.arriving_at,
-              count(DISTINCT a.locationID) AS num_airplanes,
+              count(DISTINCT (a.airlineID, a.tail_num)) AS num_airplanes,
               string_agg(DISTINCT a.locationID, ',' ORDER BY a.locationID) AS airplane_list,
               string_agg(DISTINCT a.flightID, ',' ORDER BY a.flightID) AS flight_list,
               printf('%02d:%02d:%02d', min(a.next_time) // 3600, (min(a.next_time) % 3600) // 60, min(a.next_time) % 60) AS earliest_arrival,

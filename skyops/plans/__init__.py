@@ -19,7 +19,7 @@ from skyops.operators.reports import (
     people_on_the_ground,
     route_summary,
 )
-from skyops.session import fresh_path, work_root
+from skyops.session import fresh_path, staged
 from skyops.sources.capture import append_capture, capture_snapshot, validate_requests
 from skyops.sources.outputs import publish
 from skyops.sources.snapshot import Snapshot, load_snapshot, read_requests, save_snapshot, write_changes
@@ -27,12 +27,6 @@ from skyops.sources.snapshot import Snapshot, load_snapshot, read_requests, save
 c = F.col
 
 
-def keep(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` in the session's shared folder, cutting its lineage."""
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _advance(snap: Snapshot, tables: dict[str, DataFrame]) -> Snapshot:
     """The snapshot after a change. Changed tables stay lazy: each is its input joined
     with the change's small checkpointed frames."""
@@ -65,19 +59,19 @@ def apply_change_batch(snap: Snapshot, feed: DataFrame, max_lazy_changes: int =
     """
     quarantine, clean = validate_requests(feed)
     outcomes = [quarantine.select("request_id", "op", F.lit(REJECTED).alias("status"), c("problem").alias("reason"))]
-    clean = keep(clean)
+    clean = staged(clean)
     present = {r["op"] for r in clean.select("op").distinct().collect()}
     current, changed, appended, rewritten, depth = snap, {}, {}, set(), {}
     for name, op in OPERATORS.items():
         if name not in present:
             continue
         result = op(current, clean)
-        outcomes.append(keep(result.outcomes.select("request_id", F.lit(name).alias("op"), "status", "reason")))
+        outcomes.append(staged(result.outcomes.select("request_id", F.lit(name).alias("op"), "status", "reason")))
         tables = {}
         for table, df in result.tables.items():
             depth[table] = depth.get(table, 0) + 1
             if depth[table] >= max_lazy_changes:
-                df, depth[table] = keep(df), 0
+                df, depth[table] = staged(df), 0
             tables[table] = df
         current = _advance(current, tables)
         changed.update(tables)

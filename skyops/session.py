@@ -11,7 +11,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -37,6 +37,17 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def staged(df: DataFrame) -> DataFrame:
+    """Write ``df`` once under the work root and read it back.
+
+    Cuts the lineage like a checkpoint, and Spark then knows how large the rows are: a small batch is
+    broadcast to the table it changes, which is only scanned.
+    """
+    path = fresh_path(df.sparkSession, "staged")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_session(app: str = "skyops", cores: str = "*", partitions: int = 8) -> SparkSession:
     """A local session with the settings the library is tuned for (AQE on, UI off, UTC)."""
     return (

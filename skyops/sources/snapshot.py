@@ -271,8 +271,12 @@ def snapshot_job(fn, tables: tuple[str, ...]):
 
 
 def load_snapshot_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load the ten domain tables under ``sf_dir`` with their schemas; one row per table with its count."""
-    return table_counts(load_snapshot_checked(spark, sf_dir))
+    """Load the ten domain tables under ``sf_dir`` with their schemas; one row per table with its count.
+
+    Every table is then also a temporary view under its own name."""
+    snap = load_snapshot_checked(spark, sf_dir)
+    snap.register()
+    return table_counts(snap)
 
 
 def save_snapshot_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 Every query reads the feed with its declared schema through Structured Streaming and
 keeps its progress and state in a checkpoint folder, so a stopped query resumes where
-it left off. Repeated deliveries are dropped by request_id with a watermark of two
-days on requested_at, the longest a delivery may be late, which bounds the state.
+it left off. Repeated deliveries are dropped by request_id. Hourly counts and ingestion do
+so with a watermark of two days on requested_at, the longest a delivery may be late, which
+bounds the state. Flight status and live apply must take a request however late it comes, so
+they remember every request_id.
 
 Sinks that hold aggregates use ``foreachBatch`` in update mode: each micro-batch
 appends its updated rows to a folder named after the batch id, and readers keep the
@@ -51,6 +53,11 @@ def distinct_requests(stream: DataFrame) -> DataFrame:
     return stream.withWatermark("requested_at", LATENESS).dropDuplicates(["request_id", "requested_at"])
 
 
+def all_distinct_requests(stream: DataFrame) -> DataFrame:
+    """Drop repeated deliveries however late they come; the state keeps every request_id."""
+    return stream.dropDuplicates(["request_id"])
+
+
 def _upsert_sink(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("append").parquet(f"{table}/batch_id={batch_id}")
@@ -122,7 +129,7 @@ def flight_status_updates(stream: DataFrame) -> DataFrame:
     moves = stream.filter(c("op").isin("flight_landing", "flight_takeoff") & c("args.flightID").isNotNull())
     latest = F.max(F.struct("requested_at", "request_id", "op"))
     return (
-        distinct_requests(moves)
+        all_distinct_requests(moves)
         .groupBy(c("args.flightID").alias("flightID"))
         .agg(latest.alias("last"), F.count(F.lit(1)).alias("requests"))
         .select("flightID", c("last.op").alias("last_op"), c("last.request_id").alias("last_request_id"),
@@ -218,7 +225,7 @@ def request_feed_apply_stream(spark: SparkSession, source: str, initial: str, ro
         result.outcomes.write.mode("errorifexists").parquet(f"{target}/_outcomes")
         write_changes(snap, result.tables, target, result.appended)
 
-    requests = distinct_requests(feed_stream(spark, source))
+    requests = all_distinct_requests(feed_stream(spark, source))
     _run(requests.writeStream.foreachBatch(apply), f"{root}/checkpoint", once)
     try:
         done = _completed(spark, snapshots)
