@@ -214,7 +214,7 @@ def _power(name: str, base: np.uint64, size: int) -> np.ndarray:
         have = np.full((size >> 18) + 1 << 18, base, np.uint64)
         have[0] = 1
         np.cumprod(have, out=have)
-        if size <= 2 * BLOCK_BYTES:
+        if size <= 1 << 19:  # what a part of a block needs; larger ones would stay in every idle Python worker
             _powers[name] = have
     return have[:size]
 
