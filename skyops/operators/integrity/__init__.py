@@ -260,6 +260,35 @@ def cascade_delete(snap: Snapshot, keys: DataFrame) -> tuple[dict[str, DataFrame
     return tables, report
 
 
+def delete_flights_and_tickets(snap: Snapshot, flights: DataFrame,
+                               tickets: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Delete flights by key (flightID) with their tickets, and tickets by key (ticketID).
+
+    A key that its table lacks is rejected; a repeated key counts once. People and airplanes stay as
+    they are. Returns the reduced flight and ticket tables and a report: table_name, row_key, action
+    ('deleted' or 'rejected').
+    """
+    wanted = {"flight": flights.select("flightID").distinct(), "ticket": tickets.select("ticketID").distinct()}
+    gone_flights = written(snap["flight"].select("flightID").join(wanted["flight"], "flightID", "left_semi"))
+    carried = snap["ticket"].join(gone_flights.withColumnRenamed("flightID", "carrier"), "carrier", "left_semi")
+    named = snap["ticket"].join(wanted["ticket"], "ticketID", "left_semi")
+    gone_tickets = written(carried.select("ticketID").union(named.select("ticketID")).distinct())
+    tables = {
+        "flight": snap["flight"].join(gone_flights, "flightID", "left_anti"),
+        "ticket": snap["ticket"].join(gone_tickets, "ticketID", "left_anti"),
+    }
+
+    def reported(name: str, keys: DataFrame, action: str) -> DataFrame:
+        return keys.select(F.lit(name).alias("table_name"), F.col(keys.columns[0]).alias("row_key"), F.lit(action).alias("action"))
+
+    return tables, _union([
+        reported("flight", gone_flights, "deleted"),
+        reported("ticket", gone_tickets, "deleted"),
+        reported("flight", wanted["flight"].join(gone_flights, "flightID", "left_anti"), "rejected"),
+        reported("ticket", wanted["ticket"].join(gone_tickets, "ticketID", "left_anti"), "rejected"),
+    ])
+
+
 def _blocked_renames(rows: DataFrame) -> DataFrame:
     """old_value of the renames whose chain ends at a flight that keeps its ID.
 
@@ -363,6 +392,21 @@ def cascade_delete_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return publish(report, "cascade_delete", f"{out}/report")
 
 
+def delete_orphans_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Delete flights whose route has no path, and tickets of people who do not exist; write the reduced snapshot.
+
+    The carriers of tickets for unknown flights are given as keys too, so that the report lists them as rejected.
+    """
+    snap = load_snapshot(spark, folder)
+    unrouted = snap["flight"].join(snap["route_path"], "routeID", "left_anti").select("flightID")
+    unknown = snap["ticket"].select(F.col("carrier").alias("flightID")).join(snap["flight"], "flightID", "left_anti")
+    unowned = snap["ticket"].join(snap["person"], F.col("customer") == F.col("personID"), "left_anti").select("ticketID")
+    tables, report = delete_flights_and_tickets(snap, unrouted.union(unknown), unowned)
+    out = fresh_path(spark, "delete_orphans")
+    write_changes(snap, tables, f"{out}/snapshot")
+    return publish(report, "delete_orphans", f"{out}/report")
+
+
 def cascade_rekey_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rename every flightID F to lower(F), carrying it into tickets; write the renamed snapshot."""
     snap = load_snapshot(spark, sf_dir)

@@ -55,7 +55,7 @@ def flight_positions(flight: DataFrame, route_path: DataFrame, leg: DataFrame,
     slots = path_slots(paths, leg)
     status, progress = F.col("airplane_status"), F.col("progress")
     candidates = (
-        flight.select("flightID", "routeID", "airplane_status", "progress", *carry)
+        flight.select(*dict.fromkeys(["flightID", "routeID", "airplane_status", "progress", *carry]))
         .filter(status.isin(ON_GROUND, IN_FLIGHT) & progress.isNotNull())
         .join(lengths, "routeID", "inner")
         .filter((progress >= 0) & (progress <= F.col("num_legs")))
