@@ -15,6 +15,7 @@ looked at.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -108,39 +109,51 @@ def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS, id_col: st
                                              ["label", "votes"])
 
     ballots = rows.mapInArrow(vote, "label boolean, votes binary").collect()
-    fired = np.array([np.unpackbits(np.frombuffer(b["votes"], np.uint8), count=keys.size) for b in ballots], np.float64)
+    fired = np.array([np.unpackbits(np.frombuffer(b["votes"], np.uint8), count=keys.size) for b in ballots])
     posterior = label_model(fired, np.array([b["label"] for b in ballots], np.float64))
     return Classifier(keys, *logistic(fired, posterior))
 
 
+def pieces(fired: np.ndarray, size: int = 1000) -> Iterator[tuple[slice, np.ndarray]]:
+    """Some rows at a time as floating-point numbers; all at once would take hundreds of megabytes."""
+    for at in range(0, len(fired), size):
+        yield slice(at, at + size), fired[at:at + size].astype(np.float64)
+
+
 def label_model(fired: np.ndarray, label: np.ndarray, right: float = 0.98, rounds: int = 10) -> np.ndarray:
     """Posterior chance of the hidden class for each row, from its label and which voters fired."""
     posterior = np.where(label > 0, right, 1 - right)
     given = np.where(label > 0, 1, -1) * np.log(right / (1 - right))
     for _ in range(rounds):
-        bad, good = posterior.sum(), (1 - posterior).sum()
-        on_bad = (posterior @ fired + 0.1) / (bad + 1)
-        on_good = ((1 - posterior) @ fired + 0.1) / (good + 1)
+        classes = np.stack([posterior, 1 - posterior])
+        on = (sum(classes[:, rows] @ x for rows, x in pieces(fired)) + 0.1) / (classes.sum(1) + 1)[:, None]
         # What voters have in common beyond the class: correlation of what the class leaves unexplained.
-        rest = fired - np.outer(posterior, on_bad) - np.outer(1 - posterior, on_good)
-        spread = np.sqrt((rest ** 2).mean(0)) + 1e-9
-        together = np.clip((rest.T @ rest) / len(rest) / np.outer(spread, spread), 0, 1)
+        together = np.zeros((fired.shape[1], fired.shape[1]))
+        for rows, x in pieces(fired):
+            x -= classes[:, rows].T @ on
+            together += x.T @ x / len(fired)
+        spread = np.sqrt(np.diag(together)) + 1e-9
+        together = np.clip(together / np.outer(spread, spread), 0, 1)
         np.fill_diagonal(together, 1)
         say = 1 / np.where(together > 0.2, together, 0).sum(1)
-        yes, no = np.log(on_bad / on_good), np.log((1 - on_bad) / (1 - on_good))
-        odds = given + fired @ (say * yes) + (1 - fired) @ (say * no)
+        yes, no = say * np.log(on[0] / on[1]), say * np.log((1 - on[0]) / (1 - on[1]))
+        odds = given + no.sum() + np.concatenate([x @ (yes - no) for _, x in pieces(fired)])
         posterior = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return posterior
 
 
-def logistic(x: np.ndarray, target: np.ndarray, penalty: float = 0.1, rounds: int = 30) -> tuple[np.ndarray, float]:
+def logistic(fired: np.ndarray, target: np.ndarray, penalty: float = 0.1, rounds: int = 30) -> tuple[np.ndarray, float]:
     """Weights and intercept of a logistic regression on soft targets, by Newton's method."""
-    x = np.column_stack([x, np.ones(len(x))])
-    w, keep = np.zeros(x.shape[1]), np.append(np.full(x.shape[1] - 1, penalty), 1e-3)
+    keep = np.append(np.full(fired.shape[1], penalty), 1e-3)
+    w = np.zeros(keep.size)
     for _ in range(rounds):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (p - target) + keep * w
-        step = np.linalg.solve((x * (p * (1 - p) + 1e-6)[:, None]).T @ x + np.diag(keep), slope)
+        slope, curve = keep * w, np.diag(keep)
+        for rows, x in pieces(fired):
+            x = np.column_stack([x, np.ones(len(x))])
+            p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+            slope += x.T @ (p - target[rows])
+            curve += (x * (p * (1 - p) + 1e-6)[:, None]).T @ x
+        step = np.linalg.solve(curve, slope)
         w -= step
         if np.abs(step).max() < 1e-6:
             break
