@@ -82,35 +82,47 @@ class Snapshot(Mapping[str, DataFrame]):
             self[name].createOrReplaceTempView(prefix + name)
 
 
-def _file_schema(spark: SparkSession, location: str) -> T.StructType:
-    return spark.read.parquet(location).schema
+def _stored_schema(spark: SparkSession, location: str) -> T.StructType:
+    """The columns of all files under ``location``, whose footers Spark reads in one job."""
+    try:
+        return spark.read.option("mergeSchema", True).parquet(location).schema
+    except Exception as error:
+        if "CANNOT_MERGE" in str(error):
+            raise SchemaMismatch(f"{location}: its files store a column with different types") from error
+        raise
 
 
 def read_declared(spark: SparkSession, location: str, declared: T.StructType,
                   defaults: Mapping[str, int] | None = None, name: str = "") -> DataFrame:
-    """Read Parquet with its declared schema; fail rather than coerce on any difference.
+    """Read Parquet with its declared schema; fail if any file has another type or column, or all lack one.
 
-    Columns listed in ``defaults`` may be absent from the file and are then filled
-    with their default. A stored null stays null.
+    Columns listed in ``defaults`` may be absent from some or all files; the rows of those
+    files then get the default. A stored null stays null. Another column that only some
+    files lack is null in their rows.
     """
     defaults = dict(defaults or {})
-    found = _file_schema(spark, location)
-    present = [f for f in declared.fields if f.name in found.fieldNames()]
-    missing = [f.name for f in declared.fields if f.name not in found.fieldNames()]
-    if any(m not in defaults for m in missing) or not same_shape(found, T.StructType(present)):
+    found = _stored_schema(spark, location)
+    # A defaulted column that the first file lacks comes last in the merged schema.
+    order = {f.name: i for i, f in enumerate(declared.fields)}
+    moved = [f for f in found.fields if f.name in defaults]
+    stored = [f for f in found.fields if f.name not in defaults]
+    for f in sorted(moved, key=lambda f: order.get(f.name, len(order))):
+        stored.insert(order.get(f.name, len(stored)), f)
+    present = [f for f in declared.fields if f.name in found.fieldNames() or f.name not in defaults]
+    if not same_shape(T.StructType(stored), T.StructType(present)):
         raise SchemaMismatch(
             f"{name or location}: stored schema {found.simpleString()} "
             f"does not match declared {declared.simpleString()}"
         )
-    df = spark.read.schema(T.StructType(present)).parquet(location)
-    if missing:
-        df = df.select(
-            *[
-                F.col(f.name) if f.name not in missing else F.lit(defaults[f.name]).cast(f.dataType).alias(f.name)
-                for f in declared.fields
-            ]
-        )
-    return df
+    if not defaults:
+        return spark.read.schema(declared).parquet(location)
+    # Spark's reader gives a column that a file lacks the value that its EXISTS_DEFAULT names.
+    filled = T.StructType([
+        T.StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": str(defaults[f.name])} if f.name in defaults else None)
+        for f in declared.fields])
+    rows = spark.read.schema(filled).parquet(location)
+    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) if f.name in defaults else F.col(f.name)
+                         for f in declared.fields])
 
 
 def _manifest_locations(spark: SparkSession, path: str) -> dict[str, tuple[str, ...]]:

@@ -48,6 +48,24 @@ def test_load_fails_on_a_type_mismatch_and_fills_missing_counters(spark):
     assert {r["experience"] for r in pilots.collect()} == {0}
 
 
+def test_files_of_one_table_are_filled_or_refused_each(spark):
+    folder = os.path.join(_scratch(), "snap")
+    pilots = world(spark)["pilot"].coalesce(1)
+    pilots.drop("experience").write.parquet(f"{folder}/pilot.parquet")
+    pilots.withColumn("experience", F.lit(None).cast("int")).write.mode("append").parquet(f"{folder}/pilot.parquet")
+    pilots.withColumn("experience", F.lit(7)).write.mode("append").parquet(f"{folder}/pilot.parquet")
+    loaded = load_snapshot(spark, folder, ("pilot",))["pilot"]
+    assert loaded.columns == pilots.columns
+    many = pilots.count()
+    assert {r[0]: r[1] for r in loaded.groupBy("experience").count().collect()} == {0: many, None: many, 7: many}
+    for name, column in (("experience", F.lit("7")), ("remark", F.lit("x"))):
+        other = os.path.join(_scratch(), "other")
+        pilots.write.parquet(f"{other}/pilot.parquet")
+        pilots.withColumn(name, column).write.mode("append").parquet(f"{other}/pilot.parquet")
+        with pytest.raises(SchemaMismatch):
+            load_snapshot(spark, other, ("pilot",))["pilot"]
+
+
 def test_write_changes_references_unchanged_tables(spark):
     folder = os.path.join(_scratch(), "snap")
     save_snapshot(world(spark), folder)
