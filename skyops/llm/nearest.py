@@ -5,7 +5,7 @@ signs of a rotated vector are its binary code. Codes are cut into substrings of
 rows has an index from substring to rows. Two codes within a Hamming radius agree in one substring up to the
 radius divided by the number of substrings, so probing all substrings that near finds every such code; those
 within the radius are ranked by their vectors. The radius is that within which the sample's own neighbours
-lie.
+lie. A query that finds fewer than k rows there lies apart from the others; it is searched again among all rows.
 
 Which rows take part: see ``vectors``; zero vectors do not. Lengths count: a coordinate is added that makes
 all vectors equally long, so that the nearest codes belong to the largest products. Ties go to smaller ids,
@@ -46,25 +46,33 @@ def nearest(table: DataFrame, queries: Column, k: int = 20, fit_rows: int = 4096
                                              ["part", "ids", "x"]) if ids.size else _no_packet()
 
     packets = rows.mapInArrow(pack, "part int, ids binary, x binary")
-    asked = rows.join(table.where(queries).select(F.col(id_col).alias("id")).distinct(), "id", "left_semi")
-    asked = asked.mapInArrow(pack, "part int, ids binary, x binary").select(
-        F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("part"), F.col("ids").alias("query_ids"), F.col("x").alias("y"))
-
-    def search(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids, x = V.unpacket(row["ids"], row["x"])
-                names, y = V.unpacket(row["query_ids"], row["y"])
-                index, parts = Index(coder.codes(x), coder.radius), []
-                for name, vector, code in zip(names, y, coder.codes(y, query=True)):
-                    near = index.within(code)
-                    near = near[ids[near] != name]
-                    scores = (x[near] * vector).sum(1)
-                    top = V.best(scores, ids[near], k)
-                    parts.append(V.found(name, ids[near][top], scores[top]))
-                yield V.to_batch(parts)
-
-    return V.ranked(packets.join(asked, "part").mapInArrow(search, V.FOUND_SCHEMA), k)
+    asked = B.computed(rows.join(table.where(queries).select(F.col(id_col).alias("id")).distinct(), "id", "left_semi"))
+
+    def search(asked: DataFrame, radius: int) -> DataFrame:
+        def run(batches):
+            for batch in batches:
+                for row in batch.to_pylist():
+                    ids, x = V.unpacket(row["ids"], row["x"])
+                    names, y = V.unpacket(row["query_ids"], row["y"])
+                    index, parts = Index(coder.codes(x), radius), []
+                    for name, vector, code in zip(names, y, coder.codes(y, query=True)):
+                        near = index.within(code)
+                        near = near[ids[near] != name]
+                        scores = (x[near] * vector).sum(1)
+                        top = V.best(scores, ids[near], k)
+                        parts.append(V.found(name, ids[near][top], scores[top]))
+                    yield V.to_batch(parts)
+
+        asked = asked.mapInArrow(pack, "part int, ids binary, x binary").select(
+            F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("part"), F.col("ids").alias("query_ids"), F.col("x").alias("y"))
+        return V.ranked(packets.join(asked, "part").mapInArrow(run, V.FOUND_SCHEMA), k)
+
+    found = B.computed(search(asked, coder.radius))
+    full = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    short = B.computed(asked.join(full, "id", "left_anti"))
+    if short.isEmpty():
+        return found
+    return found.join(full.withColumnRenamed("id", "query_id"), "query_id", "left_semi").union(search(short, coder.bits))
 
 
 def _no_packet() -> pa.RecordBatch:
@@ -86,7 +94,7 @@ class Coder:
         for _ in range(rounds):
             left, _, right = np.linalg.svd(flat.T @ np.sign(flat @ turn), full_matrices=False)
             turn = left @ right
-        self.turn = axes.T @ turn
+        self.turn, self.bits = axes.T @ turn, size
         asked = sample[:256]
         scores = asked @ sample.T
         scores[np.arange(len(asked)), np.arange(len(asked))] = -np.inf
