@@ -50,16 +50,17 @@ def exact_top_k(table: DataFrame, queries: Column, k: int = 5, steps: int = 256,
     def to_needed(batches):
         for batch in batches:
             ids, x = V.matrix(batch)
+            enough = k + batch.column("own").to_numpy()[:, None]  # the query's own rows are no neighbours
             middle, spread = x @ centres[which].T, np.sqrt((x ** 2).sum(1))[:, None] * radius * (1 + 1e-9) + 1e-6
             low = np.argsort(-(middle - spread), axis=1)
-            enough = np.argmax(np.cumsum(many[low], axis=1) > k, axis=1)  # one more than k, for the query itself
-            least = np.take_along_axis(middle - spread, np.take_along_axis(low, enough[:, None], 1), 1)
-            least[many.sum() <= k] = -np.inf
+            last = np.argmax(np.cumsum(many[low], axis=1) >= enough, axis=1)
+            least = np.take_along_axis(middle - spread, np.take_along_axis(low, last[:, None], 1), 1)
+            least[many.sum() < enough] = -np.inf
             for c, needed in zip(which, (middle + spread >= least).T):
                 if needed.any():
                     yield _packet(c, 0.0, ids[needed], x[needed])
 
-    asked = rows.join(table.where(queries).select(F.col(id_col).alias("id")).distinct(), "id", "left_semi")
+    asked = V.asked(rows, table.where(queries).select(F.col(id_col).alias("id")))
     asked = asked.mapInArrow(to_needed, PACKET_SCHEMA).select("cell", F.col("ids").alias("query_ids"), F.col("x").alias("y"))
 
     def solve(batches):

@@ -46,7 +46,7 @@ def nearest(table: DataFrame, queries: Column, k: int = 20, fit_rows: int = 4096
                                              ["part", "ids", "x"]) if ids.size else _no_packet()
 
     packets = rows.mapInArrow(pack, "part int, ids binary, x binary")
-    asked = B.computed(rows.join(table.where(queries).select(F.col(id_col).alias("id")).distinct(), "id", "left_semi"))
+    asked = B.computed(V.asked(rows, table.where(queries).select(F.col(id_col).alias("id"))))
 
     def search(asked: DataFrame, radius: int) -> DataFrame:
         def run(batches):

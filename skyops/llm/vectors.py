@@ -1,7 +1,8 @@
 """Vectors in packets, for searches that compare blocks of queries with blocks of rows.
 
 Rows whose id or vector is null, or whose vector holds a null or a number that is not finite, take no part;
-nor do vectors of another length than the most common one.
+nor do vectors of another length than the most common one. Repeated rows are neighbours of their own, but a
+query's id is searched once, with the smallest of its vectors.
 """
 
 from __future__ import annotations
@@ -23,6 +24,11 @@ def usable(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return rows.where(F.size("x") == (lengths[0]["n"] if lengths else 0))
 
 
+def asked(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """(id, x, own) of the queries: each id once, with the smallest of its vectors and its number of rows."""
+    return rows.join(ids.distinct(), "id", "left_semi").groupBy("id").agg(F.min("x").alias("x"), F.count("*").alias("own"))
+
+
 def sample(rows: DataFrame, most: int) -> np.ndarray:
     """At most so many of the vectors, chosen by a hash of their ids."""
     picked = rows.orderBy(F.xxhash64("id"), "id", "x").limit(most).collect()
