@@ -8,7 +8,8 @@ a repeated task writes the same bytes under the same name.
 
 Of pages with equal payloads of at least ``least_bytes`` the one with the smallest id is stored, and the others
 become revisit records that refer to it. A null payload counts as empty, a null url as none. Pages with a
-null id are always stored. Pages that share an id are all written.
+null id are always stored. Pages that share an id are all written, and each
+is a revisit only if its own payload was stored before.
 """
 
 from __future__ import annotations
@@ -35,31 +36,32 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = 0, file_byte
                   payload_col: str = "html") -> None:
     """Write the pages as .warc.gz files and a manifest into a new folder, which all executors can reach."""
     payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
-    rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).cast("string").alias("url"), payload.alias("payload"))
+    rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).cast("string").alias("url"), payload.alias("payload"),
+                        F.sha1(payload).alias("digest"))
     size = F.octet_length("payload").cast("long")
-    ids = rows.select("id", F.sha1("payload").alias("digest"), size.alias("size"))
+    ids = rows.select("id", "digest", size.alias("size"))
     first = ids.where(F.col("size") >= least_bytes).groupBy("digest", "size").agg(
         F.min("id").alias("first"), F.count("*").alias("many")).where("many > 1")
     revisits = ids.join(first, ["digest", "size"]).where("id != first").select(
-        "id", F.col("first").alias("refers_to")).distinct()
+        "id", "digest", F.col("first").alias("refers_to")).distinct()
     # One shuffle brings each page and what is known about it together.
-    both = revisits.select("id", F.lit(0).alias("kind"), "refers_to", F.lit(None).cast("string").alias("url"),
+    both = revisits.select("id", "digest", F.lit(0).alias("kind"), "refers_to", F.lit(None).cast("string").alias("url"),
                            F.lit(b"").alias("payload")).union(
-        rows.select("id", F.lit(1).alias("kind"), F.lit(None).cast("long"), "url", "payload"))
+        rows.select("id", "digest", F.lit(1).alias("kind"), F.lit(None).cast("long"), "url", "payload"))
     shards = parallelism(pages.sparkSession)
     dealt = both.withColumn("shard", _shard(rows.select("id", size.alias("size")), shards)).repartitionById(
-        shards, "shard").sortWithinPartitions("id", "kind", "url", "payload")
+        shards, "shard").sortWithinPartitions("id", "digest", "kind", "url", "payload")
 
     def write(batches):
-        files, refers = None, (None, None)
+        files, revisit, refers_to = None, None, None
         for batch in batches:
             for row in batch.to_pylist():
+                page = (row["id"], row["digest"])
                 if row["kind"] == 0:
-                    refers = (row["id"], row["refers_to"])
+                    revisit, refers_to = page, row["refers_to"]
                     continue
                 files = files or _Files(folder, row["shard"], file_bytes, date)
-                known = refers[1] if refers[0] == row["id"] and row["id"] is not None else None
-                files.add(row["id"], row["url"], row["payload"], known)
+                files.add(row["id"], row["url"], row["payload"], refers_to if page == revisit else None)
         if files:
             files.close()
             yield pa.RecordBatch.from_pylist(files.written, pa.schema([("file", pa.string()), ("records", pa.int64()), ("bytes", pa.int64())]))
@@ -122,7 +124,7 @@ def _digest(data: bytes) -> str:
 
 
 def _name(page: int | None, url: str | None, payload: bytes) -> str:
-    text = str(page) if page is not None else f"{url} {_digest(payload)}"
+    text = f"{url if page is None else page} {_digest(payload)}"
     return f"<urn:uuid:{uuid.uuid5(NAMESPACE, text)}>"
 
 
@@ -138,7 +140,7 @@ def record(page: int | None, url: str | None, payload: bytes, refers_to: int | N
         fields.append(("X-Page-ID", str(page)))
     if refers_to is not None:
         fields += [("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
-                   ("WARC-Refers-To", _name(refers_to, None, b"")), ("X-Refers-To-Page-ID", str(refers_to))]
+                   ("WARC-Refers-To", _name(refers_to, None, payload)), ("X-Refers-To-Page-ID", str(refers_to))]
     fields += [("Content-Type", "application/http; msgtype=response"), ("Content-Length", str(len(block)))]
     return b"WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields).encode() + b"\r\n" + block + b"\r\n\r\n"
 
