@@ -1,7 +1,7 @@
 """Write web pages as WARC archives, the same bytes on every run, and read them back.
 
-Pages are dealt to shards by ranges of their ids, cut so that shards hold about as many bytes, and sorted
-within them. A shard's task rolls to the next file once a file has reached its compressed size. Every record
+Pages are dealt to shards by ranges of (id, digest, url), cut so that shards hold about as many bytes, and
+sorted within them. A shard's task rolls to the next file once a file has reached its compressed size. Every record
 is a gzip member of its own, with headers and SHA-1 digests made from the payload. A file gets its final
 name only when it is complete, and the manifest, written last, lists the files that belong to the archive;
 a repeated task writes the same bytes under the same name.
@@ -21,11 +21,13 @@ import zlib
 
 import pyarrow as pa
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from skyops.llm.blocks import parallelism
+from skyops.session import staged
 
-BINS = 4096
+SAMPLED = 100  # keys for each shard that ranges are cut by
+KEY = ["id", "digest", "url"]
 MANIFEST_SCHEMA = "file string, records long, bytes long"
 RECORD_SCHEMA = "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long"
 NAMESPACE = uuid.UUID(int=0)
@@ -39,24 +41,23 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = 0, file_byte
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).cast("string").alias("url"), payload.alias("payload"),
                         F.sha1(payload).alias("digest"))
     size = F.octet_length("payload").cast("long")
-    ids = rows.select("id", "digest", size.alias("size"))
+    ids = staged(rows.select(*KEY, size.alias("size")))
     first = ids.where(F.col("size") >= least_bytes).groupBy("digest", "size").agg(
         F.min("id").alias("first"), F.count("*").alias("many")).where("many > 1")
     revisits = ids.join(first, ["digest", "size"]).where("id != first").select(
-        "id", "digest", F.col("first").alias("refers_to")).distinct()
+        *KEY, F.col("first").alias("refers_to")).distinct()
     # One shuffle brings each page and what is known about it together.
-    both = revisits.select("id", "digest", F.lit(0).alias("kind"), "refers_to", F.lit(None).cast("string").alias("url"),
-                           F.lit(b"").alias("payload")).union(
-        rows.select("id", "digest", F.lit(1).alias("kind"), F.lit(None).cast("long"), "url", "payload"))
+    both = revisits.select(*KEY, F.lit(0).alias("kind"), "refers_to", F.lit(b"").alias("payload")).union(
+        rows.select(*KEY, F.lit(1).alias("kind"), F.lit(None).cast("long"), "payload"))
     shards = parallelism(pages.sparkSession)
-    dealt = both.withColumn("shard", _shard(rows.select("id", size.alias("size")), shards)).repartitionById(
-        shards, "shard").sortWithinPartitions("id", "digest", "kind", "url", "payload")
+    dealt = both.withColumn("shard", _shard(ids, shards)).repartitionById(
+        shards, "shard").sortWithinPartitions(*KEY, "kind")
 
     def write(batches):
         files, revisit, refers_to = None, None, None
         for batch in batches:
             for row in batch.to_pylist():
-                page = (row["id"], row["digest"])
+                page = [row[c] for c in KEY]
                 if row["kind"] == 0:
                     revisit, refers_to = page, row["refers_to"]
                     continue
@@ -70,19 +71,26 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = 0, file_byte
     dealt.mapInArrow(write, MANIFEST_SCHEMA).write.json(f"{folder}/manifest")
 
 
-def _shard(sizes: DataFrame, shards: int):
-    """A column that deals ids to shards by ranges with about equal bytes, found from a histogram of BINS bins."""
-    low, high = sizes.agg(F.min("id"), F.max("id")).first()
-    if low is None:
+def _shard(ids: DataFrame, shards: int) -> Column:
+    """A column that deals keys to shards by ranges with about equal bytes.
+
+    The ranges are cut by a sample that a hash of the keys picks, so they are the same on every run.
+    """
+    sizes = ids.groupBy(*KEY).agg(F.sum(F.col("size") + 512).alias("bytes"))
+    sample = sizes.orderBy(F.xxhash64(*KEY), *KEY).limit(SAMPLED * shards).orderBy(*KEY).collect()
+    total, done, shard, cuts = sum(r["bytes"] for r in sample), 0, 0, []
+    for r in sample:
+        if done * shards // total > shard:
+            shard = done * shards // total
+            cuts.append(F.struct(F.lit(r["id"]).cast("long").alias("id"), F.lit(r["digest"]).alias("digest"),
+                                 F.lit(r["url"]).cast("string").alias("url")))
+        done += r["bytes"]
+    if not cuts:
         return F.lit(0)
-    width = (high - low) // BINS + 1
-    place = F.floor((F.col("id") - low) / width).cast("int")
-    bins = dict(sizes.where("id is not null").groupBy(place.alias("bin")).agg(F.sum(F.col("size") + 512)).collect())
-    total, done, shard_of = sum(bins.values()), 0, []
-    for i in range(BINS):
-        shard_of.append(min(shards - 1, done * shards // total))
-        done += bins.get(i, 0)
-    return F.coalesce(F.get(F.lit(shard_of), place), F.lit(0))
+    # Binary search for the number of cuts up to the key.
+    steps = F.array(*(F.lit(1 << i) for i in reversed(range(len(cuts).bit_length()))))
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get(F.array(*cuts), at + step - 1) <= F.struct(*KEY), at + step).otherwise(at))
 
 
 def _path(uri: str) -> str:
