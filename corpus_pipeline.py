@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from skyops.llm import bpe, credentials, mixing, near_duplicates, toxicity
-from skyops.llm.blocks import small_side
+from skyops.llm.blocks import computed, small_side
 from skyops.llm.jobs import ranks_file, read
-from skyops.session import fresh_path
+from skyops.session import fresh_path, staged
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -19,10 +19,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near duplicates the document with the smallest id."""
-    found = near_duplicates.near_duplicates(docs)
-    copies = small_side(found.where(~F.col("kept")).select("doc_id").distinct())
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near duplicates one row, that with the smallest id."""
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()))  # ids may be null or repeated
+    found = near_duplicates.near_duplicates(rows, id_col="_row").where(~F.col("kept")).select(
+        F.col("doc_id").alias("_row"), F.col("component_id").alias("_group"))
+    groups = computed(found.union(found.select("_group", "_group").distinct()))
+    least = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("_group").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row"))["_row"].alias("_row"))
+    copies = small_side(groups.select("_row").join(least.select("_row"), "_row", "left_anti"))
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
