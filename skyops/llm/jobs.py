@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from skyops.llm import (backoff, bpe, credentials, exact_search, mixing, near_duplicates, nearest, repeats, toxicity,
-                        warc)
+from skyops.llm import (backoff, bpe, credentials, exact_search, mixing, near_duplicates, nearest, repeats, simhash,
+                        toxicity, warc)
 from skyops.session import fresh_path
 
 
@@ -73,3 +73,8 @@ def near_neighbours_job(spark: SparkSession, folder: str) -> DataFrame:
 def find_credentials_job(spark: SparkSession, folder: str) -> DataFrame:
     """Where the documents hold credentials."""
     return credentials.credentials_report(read(spark, folder, "documents"))
+
+
+def similar_fingerprints_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents whose SimHash fingerprints differ in at most four bits."""
+    return simhash.near_duplicates(read(spark, folder, "documents"))
