@@ -68,7 +68,7 @@ class Model:
         keys, sizes = [], []
         for part in block.parts():
             data, starts, ends, begins = B.words(part)
-            word = np.maximum(B.hash_of(B.running_hash(data), starts, ends), np.uint64(2))
+            word = np.maximum(B.word_keys(data, starts, ends), np.uint64(2))
             keys.append(np.insert(word, begins[1:], END))
             sizes.append(np.diff(begins) + 1)
         self.word, sizes = np.concatenate(keys), np.concatenate(sizes)

@@ -15,11 +15,13 @@ setting should follow the size of the data, as for any shuffle.
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -232,6 +234,17 @@ def hash_of(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
+def word_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, long: int = 64) -> np.ndarray:
+    """64-bit keys of the words starts:ends.
+
+    Long words can be written so that their sums agree, whatever the constants, so they get a real digest.
+    """
+    keys = hash_of(running_hash(data), starts, ends)
+    for i in np.flatnonzero(ends - starts >= long):
+        keys[i] = int.from_bytes(hashlib.blake2b(data[starts[i]:ends[i]].tobytes(), digest_size=8).digest())
+    return keys
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the differences of 64-bit values over all of their bits (one to one)."""
     x = x ^ (x >> np.uint64(32))

@@ -88,10 +88,10 @@ def _encode(docs, ranks, id_col, text_col, after, schema) -> DataFrame:
         sizes = np.concatenate([p[0].astype(np.int64) for p in parts])
         data = np.concatenate([p[1] for p in parts])
         ends = np.cumsum(sizes)
-        keys = B.hash_of(B.running_hash(data), ends - sizes, ends)
-        _, first, which = np.unique(keys, return_index=True, return_inverse=True)
-        raw, encoder = data.tobytes(), _encoder(content.value)
-        tokens = [encoder.encode_ordinary(raw[ends[i] - sizes[i]:ends[i]].decode()) for i in first]
+        raw, encoder, known = data.tobytes(), _encoder(content.value), {}  # by the words' bytes, not their keys
+        which = np.fromiter((known.setdefault(raw[s:e], len(known)) for s, e in zip((ends - sizes).tolist(), ends.tolist())),
+                            np.int64, ends.size)
+        tokens = [encoder.encode_ordinary(word.decode()) for word in known]
         counts = np.fromiter(map(len, tokens), np.int64, len(tokens))
         ids = np.fromiter((t for word in tokens for t in word), np.uint32, int(counts.sum()))
         stops, at = np.cumsum(counts), 0
@@ -168,7 +168,7 @@ def hashed_pretokens(block: B.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray
     found, base, count = [], 0, 0
     for part in block.parts():
         starts, ends, begins = pretokens(part)
-        keys = B.hash_of(B.running_hash(part.bytes), starts, ends)
+        keys = B.word_keys(part.bytes, starts, ends)
         found.append((starts + base, ends + base, keys, begins[:-1] + count))
         base += len(part.data)
         count += starts.size

@@ -44,7 +44,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, words: int = 5, i
              .agg(F.first(F.struct("n_shingles", "n_shared", "registers", "shingles", "bands")).alias("x")).select("node", "x.*"))
     nodes = _staged(nodes)
     sizes = nodes.select("node", "n_shingles", "n_shared", F.explode("bands").alias("band"))
-    marks = nodes.select("node", F.transform("bands", lambda b: F.hash(b)).alias("marks"))
+    marks = nodes.select("node", F.col("bands").alias("marks"))
     centre = sizes.groupBy("band").agg(
         F.min(F.struct(F.expr("n_shingles - n_shared").alias("own"), "node", "n_shingles", "n_shared")).alias("c"),
         F.count("*").alias("many")).where("many > 1")
@@ -124,7 +124,7 @@ def shingles(block: B.Block, words: int) -> tuple[np.ndarray, np.ndarray]:
     found, sizes = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
     for part in block.parts():
         data, starts, ends, begins = B.words(part)
-        keys = B.hash_of(B.running_hash(data), starts, ends)
+        keys = B.word_keys(data, starts, ends)
         many = np.diff(begins)
         doc = np.repeat(np.arange(many.size), many)
         left = begins[doc + 1] - np.arange(keys.size)  # words from here to the document's end
