@@ -77,6 +77,8 @@ LENGTHS: dict[tuple[str, str], int] = {
     ("leg", "arrival"): 3,
     ("airport", "state"): 2,
     ("airport", "airport_name"): 200,
+    ("airport", "city"): 100,
+    ("flight", "airplane_status"): 100,
     ("person", "first_name"): 100,
     ("person", "last_name"): 100,
     ("airplane", "plane_type"): 100,
@@ -92,29 +94,20 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def key_violations(snap: Snapshot, rules=KEY_RULES) -> DataFrame:
-    """Key values held by more than one row, and primary-key rows with a null part.
+    """Key values held by more than one row, and primary-key values with a null part, where null equals null.
 
     ``rules`` lists (table, key columns, primary?); a unique (non-primary) key ignores nulls.
     """
     out = []
     for table, cols, primary in rules:
-        df = snap[table].select(*cols)
         complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-        named = [F.lit(table).alias("table_name"), F.lit(",".join(cols)).alias("key_columns")]
+        kind = F.when(complete, F.when(F.col("occurrences") > 1, "duplicate_key")).when(F.lit(primary), "null_key")
         out.append(
-            df.filter(complete)
-            .groupBy(*cols)
-            .agg(F.count(F.lit(1)).alias("occurrences"))
-            .filter(F.col("occurrences") > 1)
-            .select(*named, F.lit("duplicate_key").alias("kind"), key_text(*cols).alias("row_key"), "occurrences")
+            snap[table].groupBy(*cols).agg(F.count(F.lit(1)).alias("occurrences"))
+            .select(F.lit(table).alias("table_name"), F.lit(",".join(cols)).alias("key_columns"), kind.alias("kind"),
+                    key_text(*cols).alias("row_key"), "occurrences")
+            .filter("kind is not null")
         )
-        if primary:
-            out.append(
-                df.filter(~complete).select(
-                    *named, F.lit("null_key").alias("kind"), key_text(*cols).alias("row_key"),
-                    F.lit(1).cast("long").alias("occurrences"),
-                )
-            )
     return _union(out)
 
 
@@ -166,44 +159,37 @@ def _long_elements(column: str, limit: int) -> Column:
         F.lit(column).alias("column_name"), F.lit("length").alias("kind"), x.alias("value")))
 
 
-def value_violations(snap: Snapshot, not_null=NOT_NULL, checks=CHECKS, lengths=LENGTHS,
-                     default_length: int = DEFAULT_LENGTH) -> DataFrame:
-    """Not-null, check and length violations, one row per offending value.
-
-    Each table is scanned once: every rule becomes an optional struct in one array,
-    which is exploded, so the cost does not grow with the number of rules.
+def value_faults(table: str, not_null=NOT_NULL, checks=CHECKS, lengths=LENGTHS,
+                 default_length: int = DEFAULT_LENGTH) -> Column:
+    """What is wrong with a row's values, as an array: every rule of the table is an optional struct in it."""
+    found, listed = [], []
+    fault = lambda column, kind, value: F.struct(
+        F.lit(column).alias("column_name"), F.lit(kind).alias("kind"), value.cast("string").alias("value"))
+    for column in not_null.get(table, ()):
+        found.append(F.when(F.col(column).isNull(), fault(column, "not_null", F.lit(None))))
+    for t, column, predicate in checks:
+        if t == table:
+            found.append(F.when(~F.coalesce(F.expr(predicate), F.lit(True)), fault(column, "check", F.col(column))))
+    for field in DOMAIN_SCHEMAS[table].fields:
+        limit = lengths.get((table, field.name), default_length)
+        if field.dataType.simpleString() == "string":
+            found.append(F.when(F.length(field.name) > limit, fault(field.name, "length", F.col(field.name))))
+        elif field.dataType.simpleString() == "array<string>":
+            listed.append(_long_elements(field.name, limit))
+    every = F.filter(F.array(*found), lambda v: v.isNotNull()).cast(VIOLATION_ARRAY)
+    return F.concat(every, *(F.coalesce(x.cast(VIOLATION_ARRAY), F.array().cast(VIOLATION_ARRAY)) for x in listed))
+
+
+def value_violations(snap: Snapshot, **rules) -> DataFrame:
+    """Not-null, check and length violations, one row per offending value; equal ones count once.
+
+    Each table is scanned once, so the cost does not grow with the number of rules. ``rules`` replaces those of
+    :func:`value_faults`.
     """
-    out = []
-    for table, schema in DOMAIN_SCHEMAS.items():
-        if table not in snap:
-            continue
-        found = []
-        for column in not_null.get(table, ()):
-            found.append(F.when(F.col(column).isNull(), F.struct(
-                F.lit(column).alias("column_name"), F.lit("not_null").alias("kind"),
-                F.lit(None).cast("string").alias("value"))))
-        for t, column, predicate in checks:
-            if t == table:
-                found.append(F.when(~F.coalesce(F.expr(predicate), F.lit(True)), F.struct(
-                    F.lit(column).alias("column_name"), F.lit("check").alias("kind"),
-                    F.col(column).cast("string").alias("value"))))
-        listed = []
-        for field in schema.fields:
-            limit = lengths.get((table, field.name), default_length)
-            if field.dataType.simpleString() == "string":
-                found.append(F.when(F.length(field.name) > limit, F.struct(
-                    F.lit(field.name).alias("column_name"), F.lit("length").alias("kind"),
-                    F.col(field.name).alias("value"))))
-            elif field.name == "licenses":
-                listed.append(_long_elements(field.name, limit))
-        every = F.filter(F.array(*found), lambda v: v.isNotNull()).cast(VIOLATION_ARRAY)
-        for extra in listed:
-            every = F.concat(every, F.coalesce(extra.cast(VIOLATION_ARRAY), F.array().cast(VIOLATION_ARRAY)))
-        out.append(
-            snap[table].select(key_text(*PRIMARY_KEYS[table]).alias("row_key"), F.explode(every).alias("v"))
-            .select(F.lit(table).alias("table_name"), "v.column_name", "v.kind", "row_key", "v.value")
-        )
-    return _union(out)
+    return _union([
+        snap[table].select(key_text(*PRIMARY_KEYS[table]).alias("row_key"), F.explode(value_faults(table, **rules)).alias("v"))
+        .select(F.lit(table).alias("table_name"), "v.column_name", "v.kind", "row_key", "v.value").distinct()
+        for table in DOMAIN_SCHEMAS if table in snap])
 
 
 def audit_constraints(snap: Snapshot) -> DataFrame:
@@ -308,6 +294,28 @@ def _blocked_renames(rows: DataFrame) -> DataFrame:
     return state.filter("blocked").select("old_value")
 
 
+def decided_renames(keys: DataFrame, mapping: DataFrame, held: DataFrame | None = None, valid: Column | None = None) -> DataFrame:
+    """The rows of ``mapping`` (old_value, new_value) with ``accepted``, by the rules of :func:`cascade_rekey`.
+
+    ``keys`` are the table's keys and ``held`` those that must not change, both in a column old_value; ``valid`` is
+    another condition on a mapping row.
+    """
+    ids = keys.withColumn("known", F.lit(True))
+    repeats = mapping.groupBy("old_value").agg(F.count(F.lit(1)).alias("uses"))
+    named = mapping.select("old_value", "new_value").join(repeats, "old_value", "left").join(ids, "old_value", "left")
+    if held is not None:
+        named = named.join(held.withColumn("held", F.lit(True)), "old_value", "left").withColumn("known", F.col("known") & F.col("held").isNull())
+    named = named.withColumn("first_pass", F.coalesce(F.col("known"), F.lit(False)) & (F.col("uses") == 1) & F.col("new_value").isNotNull()
+                             & (F.lit(True) if valid is None else F.coalesce(valid, F.lit(False))))
+    shared = named.filter("first_pass").groupBy("new_value").agg(F.count(F.lit(1)).alias("claims"))
+    taken = keys.select(F.col("old_value").alias("new_value"), F.lit(True).alias("taken"))
+    checked = written(
+        named.join(taken, "new_value", "left").join(shared, "new_value", "left")
+        .withColumn("valid", F.col("first_pass") & (F.coalesce(F.col("claims"), F.lit(0)) == 1)))
+    refused = _blocked_renames(checked.filter("valid").select("old_value", "new_value", "taken")).withColumn("blocked", F.lit(True))
+    return checked.join(refused, "old_value", "left").withColumn("accepted", F.col("valid") & F.col("blocked").isNull())
+
+
 def cascade_rekey(snap: Snapshot, mapping: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
     """Rename flight IDs by ``mapping`` (old_value, new_value) and carry them into tickets.
 
@@ -319,22 +327,7 @@ def cascade_rekey(snap: Snapshot, mapping: DataFrame) -> tuple[dict[str, DataFra
     Returns the renamed flight and ticket tables and a report: table_name, row_key,
     old_value, new_value, action ('renamed' or 'rejected').
     """
-    ids = snap["flight"].select(F.col("flightID").alias("old_value")).distinct().withColumn("known", F.lit(True))
-    repeats = mapping.groupBy("old_value").agg(F.count(F.lit(1)).alias("uses"))
-    staged = (
-        mapping.select("old_value", "new_value")
-        .join(repeats, "old_value", "left")
-        .join(ids, "old_value", "left")
-        .withColumn("first_pass", F.coalesce(F.col("known"), F.lit(False)) & (F.col("uses") == 1)
-                    & F.col("new_value").isNotNull())
-    )
-    shared = staged.filter("first_pass").groupBy("new_value").agg(F.count(F.lit(1)).alias("claims"))
-    taken = ids.select(F.col("old_value").alias("new_value"), F.lit(True).alias("taken"))
-    valid = written(
-        staged.join(taken, "new_value", "left").join(shared, "new_value", "left")
-        .withColumn("valid", F.col("first_pass") & (F.coalesce(F.col("claims"), F.lit(0)) == 1)))
-    refused = _blocked_renames(valid.filter("valid").select("old_value", "new_value", "taken")).withColumn("blocked", F.lit(True))
-    checked = valid.join(refused, "old_value", "left").withColumn("accepted", F.col("valid") & F.col("blocked").isNull())
+    checked = decided_renames(snap["flight"].select(F.col("flightID").alias("old_value")).distinct(), mapping)
     moves = checked.filter("accepted").select("old_value", "new_value")
     flight_moves = moves.withColumnRenamed("old_value", "flightID")
     ticket_moves = moves.withColumnRenamed("old_value", "carrier")

@@ -1,4 +1,4 @@
--- Key values held by more than one row, and primary-key rows with a null part.
+-- Key values held by more than one row, and primary-key values with a null part.
 WITH k AS (
   SELECT 'airline' AS t, 'airlineID' AS c, airlineID::VARCHAR AS v, airlineID IS NULL AS n, true AS pk FROM airline
   UNION ALL SELECT 'airport', 'airportID', airportID, airportID IS NULL, true FROM airport
@@ -17,4 +17,4 @@ WITH k AS (
 SELECT t AS table_name, c AS key_columns, 'duplicate_key' AS kind, v AS row_key, count(*) AS occurrences
 FROM k WHERE NOT n GROUP BY t, c, v HAVING count(*) > 1
 UNION ALL
-SELECT t, c, 'null_key', coalesce(v, ''), 1 FROM k WHERE n AND pk
+SELECT t, c, 'null_key', coalesce(v, ''), count(*) FROM k WHERE n AND pk GROUP BY t, c, v

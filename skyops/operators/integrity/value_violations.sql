@@ -1,5 +1,5 @@
 -- Not-null, check and length violations, one row per offending value.
-SELECT * FROM (
+SELECT DISTINCT * FROM (
 SELECT 'airline', 'airlineID', 'length', coalesce(airlineID::VARCHAR, ''), airlineID FROM airline WHERE length(airlineID) > 50
 UNION ALL
 SELECT 'airport' AS table_name, 'city' AS column_name, 'not_null' AS kind, coalesce(airportID::VARCHAR, '') AS row_key, NULL::VARCHAR AS value FROM airport WHERE city IS NULL
@@ -10,7 +10,7 @@ SELECT 'airport', 'airportID', 'length', coalesce(airportID::VARCHAR, ''), airpo
 UNION ALL
 SELECT 'airport', 'airport_name', 'length', coalesce(airportID::VARCHAR, ''), airport_name FROM airport WHERE length(airport_name) > 200
 UNION ALL
-SELECT 'airport', 'city', 'length', coalesce(airportID::VARCHAR, ''), city FROM airport WHERE length(city) > 50
+SELECT 'airport', 'city', 'length', coalesce(airportID::VARCHAR, ''), city FROM airport WHERE length(city) > 100
 UNION ALL
 SELECT 'airport', 'state', 'length', coalesce(airportID::VARCHAR, ''), state FROM airport WHERE length(state) > 2
 UNION ALL
@@ -60,7 +60,7 @@ SELECT 'flight', 'support_airline', 'length', coalesce(flightID::VARCHAR, ''), s
 UNION ALL
 SELECT 'flight', 'support_tail', 'length', coalesce(flightID::VARCHAR, ''), support_tail FROM flight WHERE length(support_tail) > 50
 UNION ALL
-SELECT 'flight', 'airplane_status', 'length', coalesce(flightID::VARCHAR, ''), airplane_status FROM flight WHERE length(airplane_status) > 50
+SELECT 'flight', 'airplane_status', 'length', coalesce(flightID::VARCHAR, ''), airplane_status FROM flight WHERE length(airplane_status) > 100
 UNION ALL
 SELECT 'person' AS table_name, 'first_name' AS column_name, 'not_null' AS kind, coalesce(personID::VARCHAR, '') AS row_key, NULL::VARCHAR AS value FROM person WHERE first_name IS NULL
 UNION ALL
@@ -101,4 +101,6 @@ UNION ALL
 SELECT 'ticket', 'customer', 'length', coalesce(ticketID::VARCHAR, ''), customer FROM ticket WHERE length(customer) > 50
 UNION ALL
 SELECT 'ticket', 'deplane_at', 'length', coalesce(ticketID::VARCHAR, ''), deplane_at FROM ticket WHERE length(deplane_at) > 3
+UNION ALL
+SELECT 'ticket', 'seats', 'length', row_key, seat FROM (SELECT coalesce(ticketID::VARCHAR, '') AS row_key, unnest(seats) AS seat FROM ticket) WHERE length(seat) > 50
 ) AS v(table_name, column_name, kind, row_key, value)

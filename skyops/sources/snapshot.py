@@ -11,7 +11,9 @@ read as one.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -92,13 +94,28 @@ def _stored_schema(spark: SparkSession, location: str) -> T.StructType:
         raise
 
 
+def _lacking(spark: SparkSession, location: str, wanted: set[str]) -> set[str]:
+    """Columns of ``wanted`` that some file under ``location`` lacks.
+
+    One Spark job writes all its files with the same columns and puts its own id into their names, so one
+    file of each job is looked at, and every file whose name has no such id.
+    """
+    files = {}
+    for file in spark.read.parquet(location).inputFiles():
+        job = re.search(r"/part-\d+-([0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})[^/]*$", file)
+        files.setdefault((file.rpartition("/")[0], job[1]) if job else file, file)
+    if len(files) < 2:
+        return set()  # the merged schema is that of every file
+    with ThreadPoolExecutor(8) as pool:
+        return set().union(*pool.map(lambda file: wanted - set(spark.read.parquet(file).columns), files.values()))
+
+
 def read_declared(spark: SparkSession, location: str, declared: T.StructType,
                   defaults: Mapping[str, int] | None = None, name: str = "") -> DataFrame:
-    """Read Parquet with its declared schema; fail if any file has another type or column, or all lack one.
+    """Read Parquet with its declared schema; fail if any file has another type or column, or lacks one.
 
     Columns listed in ``defaults`` may be absent from some or all files; the rows of those
-    files then get the default. A stored null stays null. Another column that only some
-    files lack is null in their rows.
+    files then get the default. A stored null stays null.
     """
     defaults = dict(defaults or {})
     found = _stored_schema(spark, location)
@@ -114,6 +131,8 @@ def read_declared(spark: SparkSession, location: str, declared: T.StructType,
             f"{name or location}: stored schema {found.simpleString()} "
             f"does not match declared {declared.simpleString()}"
         )
+    if lacking := _lacking(spark, location, {f.name for f in declared.fields} - set(defaults)):
+        raise SchemaMismatch(f"{name or location}: a file lacks {', '.join(sorted(lacking))}")
     if not defaults:
         return spark.read.schema(declared).parquet(location)
     # Spark's reader gives a column that a file lacks the value that its EXISTS_DEFAULT names.
