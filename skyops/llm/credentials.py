@@ -35,12 +35,16 @@ PART = "array<struct<start:int,rank:int,end:int>>"
 
 
 def find_credentials(docs: DataFrame, scope: int = SCOPE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents with a column ``spans``: an array of (start, kind, end), sorted, empty where nothing was found."""
-    docs = docs.withColumns({"_id": F.col(id_col), "_text": F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))})
+    """The documents with a column ``spans``: an array of (start, kind, end), sorted, empty where nothing was found.
+
+    A column of that name is replaced; all others stay. Repeated rows get the same spans, an empty table none.
+    """
+    docs = docs.drop("spans")
     text = F.coalesce(F.col(text_col), F.lit(""))
+    key = F.xxhash64(text)
     low = F.lower(text)
     named = low.contains("password") | low.contains("passwd") | low.contains("secret") | low.contains("token") | low.rlike("api_?key")
-    strong = docs.select("_id", "_text", text.alias("text"), F.concat(
+    strong = docs.select(F.col(id_col).alias("_id"), key.alias("_text"), text.alias("text"), F.concat(
         _parts(text, "assign", named), _parts(text, "access", text.contains("AKIA")),
         _parts(text, "hex", text.rlike("[0-9a-f]{24}"))).alias("strong"))
     login = F.lower("text").rlike("user|login|client_?id|account")  # without one, or a strong part, none is complete
@@ -48,9 +52,9 @@ def find_credentials(docs: DataFrame, scope: int = SCOPE, id_col: str = "doc_id"
         "strong", *(_parts(F.col("text"), kind, F.lit(True)) for kind in WEAK))).alias("p")).select("_id", "_text", "p.*")
     found = _complete(parts, scope).groupBy("_id", "_text").agg(
         F.array_sort(F.collect_set(F.struct("start", "rank", "end"))).alias("spans"))
-    spans = small_side(found.select(F.col("_id").alias("_id2"), F.col("_text").alias("_text2"), "spans"))
-    return (docs.drop("spans").join(spans, F.col("_id").eqNullSafe(F.col("_id2")) & (F.col("_text") == F.col("_text2")), "left")
-            .withColumn("spans", F.coalesce("spans", F.array().cast(PART))).drop("_id", "_text", "_id2", "_text2"))
+    spans = small_side(found.select(F.struct("_id", "_text").alias("spans_of"), "spans"))
+    rows = docs.select(F.struct("*").alias("row"), F.struct(F.col(id_col).alias("_id"), key.alias("_text")).alias("spans_of"))
+    return rows.join(spans, "spans_of", "left").select("row.*", F.coalesce("spans", F.array().cast(PART)).alias("spans"))
 
 
 def _parts(text: Column, kind: str, where: Column) -> Column:

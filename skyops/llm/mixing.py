@@ -54,12 +54,17 @@ def mixture(tokens: dict, most_repeats: float = 1.5, entropy: float | None = Non
 
 def mix(docs: DataFrame, most_repeats: float = 1.5, entropy: float | None = None, seed: int = 0, id_col: str = "doc_id",
         text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """The documents of the mixture, a row for each time that one is seen."""
+    """The documents of the mixture, a row for each time that one is seen.
+
+    Adds n_tokens, epoch and place, in place of columns of those names. An empty table gives an empty mixture.
+    """
     words = F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(r"\S+"))
     lot = F.xxhash64(F.col(id_col), F.xxhash64(text_col), F.lit(seed))
-    docs = docs.withColumns({"n_tokens": F.greatest(words, F.lit(1)).cast("long"), "_lot": lot,
-                             "_source": F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit("null"))})
-    sizes = computed(docs.select("_source", "_lot", "n_tokens", F.col(id_col).alias("_id")))
+    columns = [c for c in docs.columns if c not in ("n_tokens", "epoch", "place")]
+    docs = docs.select(F.struct(*columns).alias("row"), F.greatest(words, F.lit(1)).cast("long").alias("n_tokens"), lot.alias("_lot"),
+                       F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit("null")).alias("_source"),
+                       F.col(id_col).alias("_id"))
+    sizes = computed(docs.drop("row"))
     totals = sizes.groupBy("_source").agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("rows")).limit(MOST_SOURCES + 1).collect()
     if len(totals) > MOST_SOURCES:
         raise ValueError(f"more than {MOST_SOURCES} sources: is {source_col} the right column?")
@@ -82,5 +87,4 @@ def mix(docs: DataFrame, most_repeats: float = 1.5, entropy: float | None = None
         "_source", "_block", F.when(F.col("cut"), F.col("upto")).otherwise(F.lit(2 ** 63 - 1)).alias("upto"))
     epochs = F.col("whole") + F.coalesce(F.col("_lot") <= F.col("upto"), F.lit(False)).cast("int")
     mixed = deal(docs).join(small_side(taken), ["_source", "_block"], "left").withColumn("epoch", F.explode(F.sequence(F.lit(1), epochs)))
-    return mixed.withColumn("place", F.xxhash64("_lot", "epoch")).select(
-        *(c for c in docs.columns if c not in ("_lot", "_source")), "epoch", "place")
+    return mixed.select("row.*", "n_tokens", "epoch", F.xxhash64("_lot", "epoch").alias("place"))

@@ -39,10 +39,12 @@ def nearest(table: DataFrame, queries: Column, k: int = 20, fit_rows: int = 4096
     groups = B.parallelism(table.sparkSession)
 
     def pack(batches):
-        for batch in batches:
+        from pyspark import TaskContext
+
+        for number, batch in enumerate(batches, TaskContext.get().partitionId()):  # dealt in turn, whatever the ids
             ids, x = V.matrix(batch)
             names, values = V.packet(ids, x)
-            yield pa.RecordBatch.from_arrays([pa.array([int(ids[0]) % groups], pa.int32()), pa.array([names]), pa.array([values])],
+            yield pa.RecordBatch.from_arrays([pa.array([number % groups], pa.int32()), pa.array([names]), pa.array([values])],
                                              ["part", "ids", "x"]) if ids.size else _no_packet()
 
     packets = rows.mapInArrow(pack, "part int, ids binary, x binary")

@@ -158,7 +158,8 @@ def read_archive(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
 
     Without ``payloads`` that column is null. A stored payload that does not fit its digest is an error.
     """
-    files = spark.read.schema(MANIFEST_SCHEMA).json(f"{folder}/manifest").repartition("file")
+    files = spark.read.schema(MANIFEST_SCHEMA).json(f"{folder}/manifest").repartition(
+        parallelism(spark), "file")  # so many in any case, though the list itself is tiny
     names = [f.split()[0] for f in RECORD_SCHEMA.split(", ")]
     kinds = [pa.int64(), pa.string(), pa.binary(), pa.int64(), pa.string(), pa.string(), pa.int64()]
 
