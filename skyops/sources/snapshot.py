@@ -84,30 +84,30 @@ class Snapshot(Mapping[str, DataFrame]):
             self[name].createOrReplaceTempView(prefix + name)
 
 
-def _stored_schema(spark: SparkSession, location: str) -> T.StructType:
-    """The columns of all files under ``location``, whose footers Spark reads in one job."""
+def _stored(spark: SparkSession, location: str) -> DataFrame:
+    """The files under ``location`` with the columns of all, whose footers Spark reads in one job."""
     try:
-        return spark.read.option("mergeSchema", True).parquet(location).schema
+        return spark.read.option("mergeSchema", True).parquet(location)
     except Exception as error:
         if "CANNOT_MERGE" in str(error):
             raise SchemaMismatch(f"{location}: its files store a column with different types") from error
         raise
 
 
-def _lacking(spark: SparkSession, location: str, wanted: set[str]) -> set[str]:
-    """Columns of ``wanted`` that some file under ``location`` lacks.
+def _lacking(stored: DataFrame, wanted: set[str]) -> set[str]:
+    """Columns of ``wanted`` that some file of a stored table lacks.
 
     One Spark job writes all its files with the same columns and puts its own id into their names, so one
     file of each job is looked at, and every file whose name has no such id.
     """
     files = {}
-    for file in spark.read.parquet(location).inputFiles():
+    for file in stored.inputFiles():
         job = re.search(r"/part-\d+-([0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})[^/]*$", file)
         files.setdefault((file.rpartition("/")[0], job[1]) if job else file, file)
     if len(files) < 2:
         return set()  # the merged schema is that of every file
     with ThreadPoolExecutor(8) as pool:
-        return set().union(*pool.map(lambda file: wanted - set(spark.read.parquet(file).columns), files.values()))
+        return set().union(*pool.map(lambda file: wanted - set(stored.sparkSession.read.parquet(file).columns), files.values()))
 
 
 def read_declared(spark: SparkSession, location: str, declared: T.StructType,
@@ -118,7 +118,8 @@ def read_declared(spark: SparkSession, location: str, declared: T.StructType,
     files then get the default. A stored null stays null.
     """
     defaults = dict(defaults or {})
-    found = _stored_schema(spark, location)
+    files = _stored(spark, location)
+    found = files.schema
     # A defaulted column that the first file lacks comes last in the merged schema.
     order = {f.name: i for i, f in enumerate(declared.fields)}
     moved = [f for f in found.fields if f.name in defaults]
@@ -131,7 +132,7 @@ def read_declared(spark: SparkSession, location: str, declared: T.StructType,
             f"{name or location}: stored schema {found.simpleString()} "
             f"does not match declared {declared.simpleString()}"
         )
-    if lacking := _lacking(spark, location, {f.name for f in declared.fields} - set(defaults)):
+    if lacking := _lacking(files, {f.name for f in declared.fields} - set(defaults)):
         raise SchemaMismatch(f"{name or location}: a file lacks {', '.join(sorted(lacking))}")
     if not defaults:
         return spark.read.schema(declared).parquet(location)
