@@ -1,7 +1,7 @@
 """The leg network as a graph: reachability between airports and shortest distances from a hub.
 
 Vertices are airportIDs; each leg whose ends are both airports is a directed edge.
-Both searches run as iterated DataFrame joins that expand only the pairs found in the
+Both searches run as iterated DataFrame joins that expand only what was found in the
 previous round (semi-naive evaluation). Each round's result is checkpointed to the
 session's shared folder, which keeps plans short and lets a lost executor's work be
 recomputed from the last round rather than from the start.
@@ -9,6 +9,8 @@ recomputed from the last round rather than from the start.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,33 +37,38 @@ def leg_reachability(snap: Snapshot) -> DataFrame:
     """For every airport: reachable = other airports reachable by one or more legs,
     max_hops = the largest fewest-legs count among them (0 when none).
 
-    Breadth-first over all sources at once: round k finds every (source, airport) pair
-    whose fewest-legs count is k, by joining the pairs new in round k - 1 to the edges
-    and dropping pairs already known. It stops when a round finds nothing new; rounds
-    are bounded by the network's diameter.
+    Breadth-first from all airports at once. Each airport holds, as the bits of one long for
+    every 64 starts, which of them have reached it (``seen``) and which did so in this round
+    (``fresh``), its own bit from the beginning. A round hands the fresh bits along the legs and
+    combines them with ``bit_or`` before they are shuffled. The rounds, one for each leg of the
+    longest of the shortest ways, end when no bit is fresh; the last round in which a start still
+    reached an airport is its max_hops.
     """
-    edges = airport_edges(snap).select("src", "dst").distinct()
-    step = edges.select(c("src").alias("mid"), c("dst").alias("to"))
-    known = staged(edges.select("src", "dst", F.lit(1).alias("hops")))
-    frontier = known
+    airports = staged(snap["airport"].select("airportID").distinct().select("airportID", F.monotonically_increasing_id().alias("id")))
+    starts = airports.select("airportID", F.shiftright("id", 6).alias("lot"), c("id").bitwiseAND(63).cast("int").alias("bit"))
+    own = F.expr("shiftleft(1L, bit)")
+    edges = staged(airport_edges(snap).select("src", "dst").distinct())
+    state = staged(starts.select("lot", c("airportID").alias("at"), own.alias("seen"), own.alias("fresh")))
+    rounds = []
     while True:
-        reached = (
-            frontier.join(step, frontier["dst"] == step["mid"])
-            .select("src", c("to").alias("dst"), (c("hops") + 1).alias("hops"))
-            .distinct()
-        )
-        fresh = staged(reached.join(known, ["src", "dst"], "left_anti"))
-        if fresh.isEmpty():
+        handed = state.filter("fresh != 0").join(edges, c("at") == c("src")).select(
+            "lot", c("dst").alias("at"), F.lit(0).cast("long").alias("seen"), "fresh")
+        state = staged(state.select("lot", "at", "seen", F.lit(0).cast("long").alias("fresh")).unionByName(handed).groupBy("lot", "at").agg(
+            F.bit_or("seen").alias("seen"), F.bit_or("fresh").alias("fresh")).select(
+            "lot", "at", c("seen").bitwiseOR(c("fresh")).alias("seen"), c("fresh").bitwiseAND(F.bitwise_not("seen")).alias("fresh")))
+        active = staged(state.filter("fresh != 0").groupBy("lot").agg(F.bit_or("fresh").alias("active")))
+        if active.isEmpty():
             break
-        known = staged(known.unionByName(fresh))
-        frontier = fresh
-    per_source = known.filter(c("src") != c("dst")).groupBy(c("src").alias("airportID")).agg(
-        F.count(F.lit(1)).alias("reachable"), F.max("hops").cast("int").alias("max_hops"))
-    return snap["airport"].select("airportID").distinct().join(per_source, "airportID", "left").select(
-        "airportID",
-        F.coalesce("reachable", F.lit(0)).cast("long").alias("reachable"),
-        F.coalesce("max_hops", F.lit(0)).cast("int").alias("max_hops"),
-    )
+        rounds.append(active.withColumn("hops", F.lit(len(rounds) + 1)))
+    is_set = lambda bits, bit: F.expr(f"shiftrightunsigned({bits}, {bit}) & 1")
+    counts = state.groupBy("lot").agg(F.array(*[F.sum(is_set("seen", bit)) for bit in range(64)]).alias("counts"))
+    reachable = starts.join(counts, "lot").select("airportID", (c("counts")[c("bit")] - 1).alias("reachable"))
+    if not rounds:
+        return reachable.withColumn("max_hops", F.lit(0))
+    hops = starts.join(reduce(DataFrame.unionByName, rounds), "lot").filter(is_set("active", "bit") == 1).groupBy("airportID").agg(
+        F.max("hops").alias("max_hops"))
+    return reachable.join(hops, "airportID", "left").select(
+        "airportID", "reachable", F.coalesce("max_hops", F.lit(0)).alias("max_hops"))
 
 
 def hub_shortest_distances(snap: Snapshot, hub_location: str = "port_1") -> DataFrame:

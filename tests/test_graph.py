@@ -4,6 +4,8 @@ import heapq
 import random
 from collections import deque
 
+import pytest
+
 from skyops.operators import graph
 from world import world
 
@@ -18,8 +20,9 @@ def _network(seed=5, airports=14, legs=40):
     return codes, airport, leg
 
 
-def test_reachability_matches_breadth_first_search(spark):
-    codes, airport, leg = _network()
+@pytest.mark.parametrize("airports,legs", [(14, 40), (150, 260), (5, 0)])
+def test_reachability_matches_breadth_first_search(spark, airports, legs):
+    codes, airport, leg = _network(airports=airports, legs=legs)
     got = {r["airportID"]: (r["reachable"], r["max_hops"])
            for r in graph.leg_reachability(world(spark, airport=airport, leg=leg)).collect()}
     adj = {c: set() for c in codes}
