@@ -19,6 +19,7 @@ from skyops.llm.blocks import small_side
 
 SCOPE = 300
 NAMED = r"""["']?\x20*[:=]\x20*["']?"""
+BEGINS = r"(?<![\p{L}\p{Nd}_])"  # what \b means differs between versions of Java
 # kind, in the order of reports -> pattern, its group that must have so many characters, and how many
 STRONG = {
     "assign": (r"((?i:password|passwd|secret|token|api_?key)" + NAMED + r"([A-Za-z0-9+/_.=-]+))", 2, 6),
@@ -26,9 +27,9 @@ STRONG = {
     "hex": (r"([0-9a-f]{24,})", 1, 24),
 }
 WEAK = {
-    "login": (r"(\b(?i:user(?:name)?|login|client_?id|account)" + NAMED + r"([A-Za-z0-9@_.-]+))", 2, 3),
+    "login": (r"(" + BEGINS + r"(?i:user(?:name)?|login|client_?id|account)" + NAMED + r"([A-Za-z0-9@_.-]+))", 2, 3),
     "bare": (r"((?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=]))", 1, 40),
-    "endpoint": (r"""(\bhttps?://[^\s"'<>]+)""", 1, 10),
+    "endpoint": (r"(" + BEGINS + r"""https?://[^\s"'<>]+)""", 1, 10),
 }
 KINDS = [*STRONG, *WEAK]
 PART = "array<struct<start:int,rank:int,end:int>>"
