@@ -75,7 +75,8 @@ def exact_top_k(table: DataFrame, queries: Column, k: int = 5, steps: int = 256,
                     parts.append(V.found(name, ids[other][top], scores[other][top]))
                 yield V.to_batch(parts)
 
-    pairs = cells.select("cell", "ids", "x").join(asked, "cell").mapInArrow(solve, V.FOUND_SCHEMA)
+    # Spark takes a packet for a few bytes and would send all of them through the driver to every task.
+    pairs = cells.select("cell", "ids", "x").join(asked.hint("merge"), "cell").mapInArrow(solve, V.FOUND_SCHEMA)
     return V.ranked(pairs, k).withColumn("score", F.col("score").cast("long"))
 
 
