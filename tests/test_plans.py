@@ -2,6 +2,7 @@
 
 from skyops import plans
 from skyops.operators import checks, reconcile, reports
+from skyops.session import staged
 from world import by_id, feed, rows, world
 
 
@@ -56,3 +57,10 @@ def test_mixed_batch_applies_ops_in_dependency_order(spark):
     assert ("l20", 75, "FFF", "AAA") in rows(result.tables["leg"])
     summary = rows(plans.request_outcomes_summary(snap, f))
     assert ("add_update_leg", "rejected", 1) in summary and ("add_airport", "applied", 1) in summary
+
+
+def test_joined_unions_are_dealt_anew(spark):
+    spark.conf.set("spark.sql.unionOutputPartitioning", "true")
+    part = staged(spark.range(100)).repartition(4, "id")
+    plan = part.union(part).groupBy("id").count()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 3
