@@ -122,14 +122,14 @@ def missing_references(child: DataFrame, fk: tuple[str, ...], parent_keys: DataF
                        parent_cols: tuple[str, ...]) -> DataFrame:
     """Rows of ``child`` whose complete reference ``fk`` names no row of ``parent_keys``.
 
-    The distinct reference values are checked first and only the missing ones are
-    joined back to the child rows, so a value shared by a large share of all rows is
-    combined map-side and never shuffled row by row unless it is missing.
+    The distinct reference values are checked first and the missing ones are stored, so
+    Spark knows how few they are and only scans the child rows for them: a value shared
+    by a large share of all rows is combined map-side and its rows never meet in one task.
     """
     complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in fk])
     refs = child.filter(complete).select(*fk).distinct()
     renamed = parent_keys.select(*[F.col(p).alias(c) for p, c in zip(parent_cols, fk)])
-    missing = refs.join(renamed, list(fk), "left_anti")
+    missing = written(refs.join(renamed, list(fk), "left_anti"))
     return child.join(missing, list(fk), "left_semi")
 
 

@@ -26,6 +26,14 @@ def test_foreign_key_violations(spark):
     assert not [r for r in got if r[0] == "flight" and r[1] == "support_airline,support_tail"]
 
 
+def test_references_shared_by_many_rows_do_not_meet_in_one_task(spark):
+    people = spark.range(3_000_000).selectExpr("id as personID", "if(id % 1000 = 7, 'nowhere', 'port_1') as locationID")
+    ports = spark.createDataFrame([("port_1",)], "locationID string")
+    lost = integrity.missing_references(people, ("locationID",), ports, ("locationID",))
+    plan = lost._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan and lost.count() == 3000
+
+
 def test_value_violations_cover_not_null_checks_and_lengths(spark):
     long_name = "x" * 101
     snap = world(spark, person=[("p1", long_name, None, None)], airport=[("ABCD", None, None, "S12", None)])
