@@ -28,6 +28,24 @@ def shared_columns(rows: DataFrame, candidates: list[Columns]) -> set[Columns]:
     return {frozenset(r["agree"]) for r in ends.filter("least != greatest").select(agree.alias("agree")).distinct().collect()}
 
 
+def clashes(rows: DataFrame, candidates: list[Columns]) -> set[Columns]:
+    """Like :func:`shared_columns`, but at least one set for each candidate that is not unique instead of all; for large tables.
+
+    Only hashes are shuffled. Where no hash of a candidate's values repeats, the candidate is unique. Of the others, the
+    rows of up to 256 repeated hashes are compared, and all rows only if these do not refute the candidate.
+    """
+    hashes = F.array(*[F.xxhash64(F.lit(0), *[x for c in sorted(candidate) for x in (F.col(c), F.col(c).isNull())]) for candidate in candidates])
+    hashed = rows.select("*", F.posexplode(hashes).alias("candidate", "hash"))
+    again = staged(hashed.groupBy("candidate", "hash").count().filter("count > 1").groupBy(
+        "candidate", F.pmod("hash", F.lit(256)).alias("part")).agg(F.min("hash").alias("hash")))
+    doubtful = [candidates[r["candidate"]] for r in again.select("candidate").distinct().collect()]
+    if not doubtful:
+        return set()
+    found = shared_columns(hashed.join(F.broadcast(again), ["candidate", "hash"], "left_semi").select(*rows.columns), doubtful)
+    left = [candidate for candidate in doubtful if not any(candidate <= shared for shared in found)]
+    return found | (shared_columns(rows, left) if left else set())
+
+
 def refined(candidates: set[Columns], shared: Columns, columns: list[str]) -> set[Columns]:
     """The smallest sets that hold a candidate and are not within ``shared``."""
     refuted = {c for c in candidates if c <= shared}
@@ -46,11 +64,11 @@ def minimal_keys(table: DataFrame, first_rows: int = 20_000) -> list[tuple[str,
     """
     names = {f"column_{i}": name for i, name in enumerate(table.columns)}
     rows, candidates = staged(table.distinct().toDF(*names)), {frozenset()}
-    for part in (staged(rows.limit(first_rows)), rows):
+    for part, refute in ((staged(rows.limit(first_rows)), shared_columns), (rows, clashes)):
         unique = set()
         while candidates - unique:
             tested = candidates - unique
-            for shared in shared_columns(part, sorted(tested, key=sorted)):
+            for shared in refute(part, sorted(tested, key=sorted)):
                 candidates = refined(candidates, shared, rows.columns)
             unique |= tested & candidates
     return sorted(tuple(name for column, name in names.items() if column in key) for key in candidates)

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from skyops.operators.integrity import candidates
 from skyops.operators.integrity.candidates import candidate_keys, minimal_keys
 from world import world
 
@@ -33,3 +34,16 @@ def test_tables_of_one_row_need_no_column_and_nulls_are_told(spark):
     got = {tuple(r) for r in candidate_keys(world(spark, airline=airline, airport=airport, leg=[])).collect()}
     assert {r[1:] for r in got if r[0] in ("airline", "leg")} == {("", False)}
     assert {r[1:] for r in got if r[0] == "airport"} == {("airportID", False), ("airport_name", True), ("locationID", True)}
+
+
+def test_all_rows_are_not_grouped_whole_for_a_key_that_few_rows_refute(spark, monkeypatch):
+    grouped = []
+
+    def counted(rows, tested, shared_columns=candidates.shared_columns):
+        grouped.append(rows.count())
+        return shared_columns(rows, tested)
+
+    monkeypatch.setattr(candidates, "shared_columns", counted)
+    table = spark.range(5000).selectExpr("id", "id % 2500 as half", "id div 2500 as side")
+    assert minimal_keys(table, first_rows=10) == [("half", "side"), ("id",)]
+    assert max(grouped) < 5000
