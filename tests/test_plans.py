@@ -2,6 +2,7 @@
 
 from skyops import plans
 from skyops.operators import checks, reconcile, reports
+from skyops.operators.changes.requests import op_requests
 from skyops.session import staged
 from world import by_id, feed, rows, world
 
@@ -64,3 +65,9 @@ def test_joined_unions_are_dealt_anew(spark):
     part = staged(spark.range(100)).repartition(4, "id")
     plan = part.union(part).groupBy("id").count()._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 3
+
+
+def test_requests_of_an_op_are_taken_from_the_feed_once(spark):
+    asked = op_requests(feed(spark, [(1, "add_airport", {"airportID": "AAA"})]), "add_airport", ["airportID"])
+    assert rows(asked) == [(1, "AAA")]
+    assert "Aggregate" not in asked._jdf.queryExecution().executedPlan().toString()
