@@ -116,3 +116,12 @@ def test_appended_rows_become_a_new_part(spark):
     assert rows(load_snapshot(spark, third)["airline"]) == rows(again["airline"])
     counts = {r["table_name"]: r["rows"] for r in table_counts(load_snapshot(spark, out)).collect()}
     assert counts["airline"] == 3
+
+
+def test_stored_tables_are_dealt_anew_after_a_union(spark):
+    folder = _scratch()
+    world(spark)["pilot"].write.parquet(f"{folder}/pilot.parquet")
+    spark.conf.set("spark.sql.unionOutputPartitioning", "true")
+    part = load_snapshot(spark, folder, ("pilot",))["pilot"].repartition(4, "personID")
+    plan = part.union(part).groupBy("personID").count()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 3
