@@ -51,6 +51,14 @@ def test_audit_constraints_unions_every_rule(spark):
     assert {"duplicate_key", "foreign_key", "not_null", "check"} <= kinds
 
 
+def test_audit_does_not_shuffle_people_by_their_location(spark):
+    people = spark.range(3_000_000).selectExpr(
+        "concat('p', id) as personID", "'Ann' as first_name", "'Lee' as last_name", "if(id = 7, 'nowhere', 'port_1') as locationID")
+    found = integrity.audit_constraints(world(spark).replace(person=people))
+    assert "hashpartitioning(locationID" not in found._jdf.queryExecution().executedPlan().toString()
+    assert ("person", "p7", "missing=nowhere") in rows(found.filter("kind = 'foreign_key'"), "table_name", "row_key", "detail")
+
+
 def test_cascade_delete_leaves_no_orphans_and_refuses_crewed_airplanes(spark):
     snap = world(spark)
     keys = spark.createDataFrame([("BL", "t5"), ("AL", "t1"), ("ZZ", "t0")], "airlineID string, tail_num string")
